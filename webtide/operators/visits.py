@@ -14,8 +14,14 @@ from webtide.operators.ranking import rank_within_group
 
 
 def distinct_hits(hits: DataFrame) -> DataFrame:
-    """Drop replayed hits: rows equal in ``hit_id`` are whole copies, keep one."""
-    return hits.dropDuplicates(["hit_id"])
+    """Drop replayed hits.
+
+    A replayed hit repeats its whole row, so a distinct over the selected
+    columns keeps one row per ``hit_id``.  It runs as a hash aggregation with
+    map-side combining; keeping "any row per id" instead would need a
+    sort-based aggregation over string columns.
+    """
+    return hits.distinct()
 
 
 def visits(hits: DataFrame, with_seq: bool = False, extra: list[str] | None = None) -> DataFrame:

@@ -116,7 +116,7 @@ def avro_publish(spark, tables, schema_path: str = avro.MEMBER_SCHEMA_PATH, out:
 
 def json_publish(spark, tables, out: str | None = None):
     """Publish each distinct hit as one JSON object; nulls are written out."""
-    hits = read_table(spark, tables, "hits", HITS_SCHEMA).dropDuplicates(["hit_id"])
+    hits = read_table(spark, tables, "hits", HITS_SCHEMA).distinct()  # replays are whole-row copies
     options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     messages = hits.select(
         "hit_id",

@@ -89,8 +89,12 @@ def read_topic_stream(
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); a redelivery is a whole-row copy."""
-    return messages.dropDuplicates(RECORD_ID)
+    """One row per (topic, partition, offset).
+
+    A redelivery repeats the whole record, so a (hash-aggregated) distinct over
+    the columns read keeps exactly one copy.
+    """
+    return messages.distinct()
 
 
 def write_topic(
