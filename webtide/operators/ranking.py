@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from webtide.session import ensure_checkpoint_dir, shuffle_partitions
+from webtide.session import broadcast_if_small, ensure_checkpoint_dir, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -48,10 +48,11 @@ def rank_within_group(df: DataFrame, group: str, order: list[str], out: str = "s
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
     # The offsets table has one row per (partition, group) block: about the
-    # number of groups plus the number of partitions.  Adaptive execution
-    # broadcasts it when its measured size is small and shuffles otherwise.
+    # number of groups plus the number of partitions.  It is broadcast when a
+    # row count shows it is small; otherwise the join shuffles on
+    # (partition, group), which spreads even a hot group evenly.
     return (
-        ranged.join(offsets, ["_part", group])
+        ranged.join(broadcast_if_small(offsets), ["_part", group])
         .withColumn(out, F.col("_row") - F.col("_first") + F.col("_before"))
         .drop("_part", "_row", "_first", "_before")
     )
