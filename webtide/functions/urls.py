@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
+_BLANKS = " \t\n\r\x0b\x0c"  # ASCII white space trimmed from hosts
 
 
 def _c(col: Column | str) -> Column:
@@ -35,10 +36,10 @@ def clean_host(host: Column | str) -> Column:
 
     Empty results become null so callers can drop them with a null filter.
     """
-    h = F.regexp_replace(_c(host), r"^\s+|\s+$", "")
+    h = F.trim(_c(host), F.lit(_BLANKS))
     h = F.translate(h, _UPPER, _LOWER)
     h = strip_port(h)
-    h = F.regexp_replace(h, r"\.$", "")
+    h = F.when(h.endswith("."), F.substring(h, F.lit(1), F.length(h) - 1)).otherwise(h)
     return F.when(h != "", h)
 
 
@@ -48,7 +49,9 @@ def url_path(url: Column | str) -> Column:
     An absolute ``http(s)://`` form (any case) loses its scheme and authority,
     keeping the ``/`` that follows; everything from the first ``#`` is cut.
     """
-    p = F.regexp_replace(_c(url), r"(?i)^https?://[^/]*", "")
+    u = _c(url)
+    absolute = F.lower(F.substring(u, 1, 4)) == "http"
+    p = F.when(absolute, F.regexp_replace(u, r"(?i)^https?://[^/]*", "")).otherwise(u)
     return F.substring_index(p, "#", 1)
 
 

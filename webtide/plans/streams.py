@@ -61,11 +61,23 @@ def _start(spark: SparkSession) -> None:
 # ------------------------------------------------------------ per-batch counts
 
 
-def stream_word_count(spark, tables, seconds: int = WORD_BATCH_SECONDS, out: str | None = None, show: bool = False):
-    """Token counts within each event-time batch of ``seconds``; nothing carries over."""
+def stream_word_count(
+    spark,
+    tables,
+    seconds: int = WORD_BATCH_SECONDS,
+    out: str | None = None,
+    show: bool = True,
+    max_files_per_trigger: int | None = None,
+):
+    """Token counts within each event-time batch of ``seconds``; nothing carries over.
+
+    ``max_files_per_trigger`` caps each trigger of a file-backed topic (Kafka
+    caps with ``maxOffsetsPerTrigger``); ``show`` prints the first ten rows of
+    each micro-batch's counts.
+    """
     _start(spark)
     out = out or fresh_dir(spark, "word-count")
-    recs = _records(spark, tables, WORDS).where(F.col("value").isNotNull())
+    recs = _records(spark, tables, WORDS, max_files_per_trigger).where(F.col("value").isNotNull())
     counts = token_counts_per_batch(recs, seconds)
     hook = (lambda batch, _id: batch.show(PREVIEW_ROWS, truncate=False)) if show else None
     writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes", hook))
