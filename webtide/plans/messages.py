@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webtide.functions.text import utf8_text
-from webtide.operators.payloads import BEACON_SCHEMA, decode_json, tokens
-from webtide.session import fresh_dir
+from webtide.operators.payloads import BEACON_SCHEMA, decode_json, json_object_ok, tokens
+from webtide.session import fresh_dir, ship_package
 from webtide.sources import avro
 from webtide.sources.files import (
     read_avro,
@@ -74,20 +74,22 @@ def json_scan_drop_malformed(spark, tables, out: str | None = None):
     recs = _records(spark, tables, BEACONS).where(F.col("value").isNotNull())
     write_text_lines(recs.select(F.col("value").cast("string").alias("value")), out)
     schema = T.StructType([*BEACON_SCHEMA.fields, T.StructField("_corrupt", T.StringType())])
+    # Spark refuses a scan whose only needed column is the corrupt-record
+    # column (as a row count would be), so the parsed lines are cached first.
     read = (
         spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt")
         .json(out)
+        .persist()
     )
-    from webtide.operators.payloads import json_object_ok
-
     kept = read.where(F.col("_corrupt").isNull() | json_object_ok(F.col("_corrupt")))
     return kept.select(*BEACON_SCHEMA.fieldNames())
 
 
 def avro_consume(spark, tables, mode: str = "PERMISSIVE", out: str | None = None):
     """Decode the member topic into a table; undecodable records keep ``ok = false``."""
+    ship_package(spark)
     schema_json = avro.load_schema()
     recs = _records(spark, tables, MEMBERS)
     decoded = recs.select("partition", "offset", avro.decode_column(F.col("value"), schema_json, mode).alias("d"))
@@ -99,6 +101,7 @@ def avro_consume(spark, tables, mode: str = "PERMISSIVE", out: str | None = None
 
 def avro_publish(spark, tables, schema_path: str = avro.MEMBER_SCHEMA_PATH, out: str | None = None):
     """Encode members as bare datums and publish them; null names go to a quarantine."""
+    ship_package(spark)
     schema_json = avro.load_schema(schema_path)
     members = read_table(spark, tables, "members")
     out = out or fresh_dir(spark, "members-topic")

@@ -20,7 +20,7 @@ from webtide.functions.urls import clean_host, split_path, url_path
 from webtide.operators import blocklist as bl
 from webtide.operators.payloads import BEACON_SCHEMA, decode_json
 from webtide.operators.visits import path_prefixes
-from webtide.session import broadcast_if_small, fresh_dir
+from webtide.session import broadcast_if_small, fresh_dir, ship_package
 from webtide.sources import avro
 from webtide.sources.tables import HITS_SCHEMA, read_table, read_table_stream
 from webtide.sources.topics import read_topic_stream
@@ -204,6 +204,7 @@ def _beacons(spark, tables):
 
 
 def _members(spark, tables):
+    ship_package(spark)
     schema_json = avro.load_schema()
     recs = _records(spark, tables, MEMBERS)
     return recs.select(

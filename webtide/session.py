@@ -54,3 +54,43 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``webtide`` importable by the Python workers of this application.
+
+    Jobs that run Python on executors (Arrow-batch kernels, the Avro codec,
+    workbook parsing) refer to this package's functions.  The package is zipped
+    into the shared folder once per application and added with ``addPyFile``;
+    a cluster that already installs the package on its executors loses nothing.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith((".py", ".avsc")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("webtide", os.path.relpath(full, root)))
+    target = f"{fresh_dir(spark, 'pyfiles')}/webtide.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from webtide.session import ship_package
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -118,5 +120,6 @@ def read_workbooks(spark: SparkSession, folder: str, columns: dict = POINTER_COL
                 frame["row_no"] = frame["row_no"].astype("int32")
                 yield frame
 
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
     return files.select("path", "content").mapInPandas(parse, schema)
