@@ -146,3 +146,36 @@ def test_restart_resumes_from_checkpoint(spark, medium, tmp_path):
     again = streams._running_count(spark, str(topic), out, max_files=1, runs=2)
     assert spark_rows(first) == spark_rows(again)
     assert_same(again, duck(medium), streams.STREAM_RUNNING_COUNT_SQL)
+
+
+def test_stop_after_a_batch_and_resume(spark, medium, tmp_path):
+    """Stopped after its first micro-batch twice, then run to the end: same totals as one run."""
+    from webtide.sources.tables import read_table_stream
+    from webtide.sources.topics import read_topic_stream
+    from webtide.streaming.core import StopSignal, changelog_writer, latest_rows, read_changelog, run_available
+    from webtide.streaming.counts import dedupe_records, running_token_totals
+
+    topic = tmp_path / "tables"
+    (topic / "messages.parquet").mkdir(parents=True)
+    table = pq.read_table(os.path.join(medium, "messages.parquet"))
+    n = table.num_rows
+    step = n // 4 + 1
+    for i, lo in enumerate(range(0, n, step)):
+        pq.write_table(table.slice(lo, step), topic / "messages.parquet" / f"part-{i}.parquet")
+    pq.write_table(pq.read_table(os.path.join(medium, "initial_counts.parquet")), topic / "initial_counts.parquet")
+    out = tmp_path / "run"
+
+    def run(stop_early: bool) -> None:
+        recs = dedupe_records(read_topic_stream(spark, str(topic), "wordlines", max_files_per_trigger=1))
+        seeds = read_table_stream(spark, str(topic), "initial_counts", streams.SEED_SCHEMA)
+        totals = running_token_totals(recs.where(F.col("value").isNotNull()), seeds)
+        stop = StopSignal() if stop_early else None
+        hook = (lambda _batch, batch_id: stop.fire(batch_id)) if stop_early else None
+        writer = totals.writeStream.outputMode("update").foreachBatch(changelog_writer(str(out / "changes"), hook))
+        run_available(writer, str(out / "checkpoint"), stop)
+
+    run(True)
+    run(True)
+    run(False)
+    final = latest_rows(read_changelog(spark, str(out / "changes")), ["token"])
+    assert_same(final, duck(medium), streams.STREAM_RUNNING_COUNT_SQL)

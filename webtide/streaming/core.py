@@ -95,6 +95,9 @@ def run_available(writer, checkpoint: str, stop: StopSignal | None = None, poll:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     while query.isActive:
         if stop is not None and stop.event.wait(poll):
+            # Let the batch that raised the signal commit before stopping.
+            while query.isActive and (query.lastProgress or {}).get("batchId", -1) < stop.batch_id:
+                query.awaitTermination(0.1)
             query.stop()
             break
         if stop is None:

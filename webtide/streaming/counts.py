@@ -10,8 +10,20 @@ from webtide.sources.topics import RECORD_ID
 from webtide.streaming.core import DEFAULT_DELAY
 
 
-def dedupe_records(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop redelivered records; state is kept for the watermark delay only."""
+def dedupe_records(stream: DataFrame, delay: str = DEFAULT_DELAY, by_arrival: bool = True) -> DataFrame:
+    """Drop redelivered records, keeping each record id for ``delay``.
+
+    ``by_arrival`` measures the delay on the micro-batch clock: a redelivery
+    arriving within ``delay`` of the original is dropped, and no record is
+    ever discarded for an old timestamp, so running totals stay exact however
+    the input is ordered.  Event-time windowed counts instead set
+    ``by_arrival=False``: the watermark then runs on the record timestamp and
+    also lets window state be evicted, at the price of dropping records more
+    than ``delay`` behind the newest one seen.
+    """
+    if by_arrival:
+        clocked = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", delay)
+        return clocked.dropDuplicatesWithinWatermark(RECORD_ID).drop("_arrival")
     return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
 
 
