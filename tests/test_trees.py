@@ -44,13 +44,10 @@ def test_nested_tree(spark, data_dir, folder):
         assert ": " not in text.replace('": "', "")
 
 
-def test_tree_documents_rewrite(spark, medium, tmp_path):
-    out = str(tmp_path / "docs")
-    got = {r.host: r.tree for r in sites.site_tree_documents(spark, medium, out=out).collect()}
+def test_tree_documents(spark, medium):
+    got = {r.host: r.tree for r in sites.site_tree_documents(spark, medium).collect()}
     want = _python_trees(medium)
     assert {h: json.loads(t) for h, t in got.items()} == want
-    again = sites.site_tree_documents(spark, medium, out=out)
-    assert again.count() == len(want)
 
 
 def test_leaf_law(spark, medium):

@@ -57,13 +57,12 @@ def kernel_pca(spark, tables, k: int = 4):
 
 
 def kernel_svr(
-    spark, tables, c: float = svr.DEFAULT_C, eps: float = svr.DEFAULT_EPS, gamma: float = kernels.DEFAULT_GAMMA,
-    out: str | None = None,
+    spark, tables, c: float = svr.DEFAULT_C, eps: float = svr.DEFAULT_EPS, gamma: float = kernels.DEFAULT_GAMMA
 ):
-    """Fit on training rows, persist the fitted model, score the test rows."""
+    """Fit on training rows, persist the fitted model (new run folder), score the test rows."""
     rows = _rows(spark, tables).persist()
     model = svr.fit(_split(rows, "train"), c, eps, gamma)
-    save_model(spark, model, out or fresh_dir(spark, "svr-model"))
+    save_model(spark, model, fresh_dir(spark, "svr-model"))
     return svr.predict(_split(rows, "test"), model)
 
 
@@ -77,7 +76,7 @@ def save_model(spark: SparkSession, model: svr.SVRModel, path: str) -> None:
         [row],
         "marks array<double>, dim int, mapping array<double>, rank int, theta array<double>, "
         "gamma double, c double, eps double",
-    ).write.mode("overwrite").parquet(path)
+    ).write.parquet(path)
 
 
 def knn_classify(spark, tables, k: int = K):
@@ -172,15 +171,15 @@ def event_classifier_job(spark, tables, out: str | None = None, population: int
     out = out or fresh_dir(spark, "event-classifier")
     rows = _rows(spark, tables).persist()
     test, train = _split(rows, "test"), _split(rows, "train")
-    kernels.kernel_pca(test).write.mode("overwrite").parquet(f"{out}/kernel_pca")
+    kernels.kernel_pca(test).write.parquet(f"{out}/kernel_pca")
     result = tuning.genetic_search(train, test, f"{out}/trials", population=population, generations=generations)
     c, eps, gamma = result.params
     model = svr.fit(train, c, eps, gamma)
     save_model(spark, model, f"{out}/svr_model")
     voted = ensemble.soft_vote(svr.predict(test, model), knn.exact_knn(test, train, K))
     preds = voted.join(test.select("event_id", "label"), "event_id").select("event_id", "prob", "predicted", "label")
-    preds.write.mode("overwrite").parquet(f"{out}/predictions")
-    decision_grid(spark, tables, c=c, eps=eps, gamma=gamma).write.mode("overwrite").parquet(f"{out}/decision_grid")
+    preds.write.parquet(f"{out}/predictions")
+    decision_grid(spark, tables, c=c, eps=eps, gamma=gamma).write.parquet(f"{out}/decision_grid")
     return spark.read.parquet(f"{out}/predictions")
 
 

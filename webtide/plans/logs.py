@@ -16,15 +16,16 @@ def timing_log_parse(spark: SparkSession, tables: str):
     return parse_timing_lines(read_table(spark, tables, "rule_log"))
 
 
-def csv_export(spark, tables, out: str | None = None):
-    """Export parsed timings as CSV with a header, replacing earlier output, and read back.
+def csv_export(spark, tables):
+    """Export parsed timings as CSV with a header into a new run folder and read back.
 
-    The folder is written twice in the run; the second write replaces the first.
+    The folder is written twice in the run; the second write replaces the
+    first, so a repeated export leaves one copy.
     """
     parsed = timing_log_parse(spark, tables)
-    out = out or fresh_dir(spark, "timings-csv")
-    write_csv(parsed, out)
+    out = fresh_dir(spark, "timings-csv")
     write_csv(parsed, out)
+    write_csv(parsed, out, mode="overwrite")
     return read_csv(spark, out, TIMING_COLUMNS)
 
 

@@ -62,7 +62,7 @@ def json_payload_decode(spark, tables):
     return recs.select("partition", "offset", *decode_json("value", BEACON_SCHEMA))
 
 
-def json_scan_drop_malformed(spark, tables, out: str | None = None):
+def json_scan_drop_malformed(spark, tables):
     """Write beacon payloads as JSON Lines, then read them with the beacon schema.
 
     Lines that are not one JSON object are dropped.  Spark's own DROPMALFORMED
@@ -70,7 +70,7 @@ def json_scan_drop_malformed(spark, tables, out: str | None = None):
     lines are read permissively and only syntactically broken ones are removed;
     a wrongly typed field becomes null.
     """
-    out = out or fresh_dir(spark, "beacon-lines")
+    out = fresh_dir(spark, "beacon-lines")
     recs = _records(spark, tables, BEACONS).where(F.col("value").isNotNull())
     write_text_lines(recs.select(F.col("value").cast("string").alias("value")), out)
     schema = T.StructType([*BEACON_SCHEMA.fields, T.StructField("_corrupt", T.StringType())])
@@ -87,25 +87,25 @@ def json_scan_drop_malformed(spark, tables, out: str | None = None):
     return kept.select(*BEACON_SCHEMA.fieldNames())
 
 
-def avro_consume(spark, tables, mode: str = "PERMISSIVE", out: str | None = None):
+def avro_consume(spark, tables, mode: str = "PERMISSIVE"):
     """Decode the member topic into a table; undecodable records keep ``ok = false``."""
     ship_package(spark)
     schema_json = avro.load_schema()
     recs = _records(spark, tables, MEMBERS)
     decoded = recs.select("partition", "offset", avro.decode_column(F.col("value"), schema_json, mode).alias("d"))
     table = decoded.select("partition", "offset", "d.ok", "d.name", "d.favorite_number", "d.favorite_color")
-    out = out or fresh_dir(spark, "members-decoded")
-    table.write.mode("overwrite").parquet(out)
+    out = fresh_dir(spark, "members-decoded")
+    table.write.parquet(out)
     return spark.read.parquet(out)
 
 
-def avro_publish(spark, tables, schema_path: str = avro.MEMBER_SCHEMA_PATH, out: str | None = None):
+def avro_publish(spark, tables, schema_path: str = avro.MEMBER_SCHEMA_PATH):
     """Encode members as bare datums and publish them; null names go to a quarantine."""
     ship_package(spark)
     schema_json = avro.load_schema(schema_path)
     members = read_table(spark, tables, "members")
-    out = out or fresh_dir(spark, "members-topic")
-    members.where(F.col("name").isNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    out = fresh_dir(spark, "members-topic")
+    members.where(F.col("name").isNull()).write.parquet(f"{out}/quarantine")
     valid = members.where(F.col("name").isNotNull())
     fields = [f.name for f in avro.parse_fields(schema_json)]
     messages = valid.select(
@@ -118,7 +118,10 @@ def avro_publish(spark, tables, schema_path: str = avro.MEMBER_SCHEMA_PATH, out:
 
 
 def json_publish(spark, tables, out: str | None = None):
-    """Publish each distinct hit as one JSON object; nulls are written out."""
+    """Publish each distinct hit as one JSON object; nulls are written out.
+
+    ``out`` is a file-backed topic folder to append to (a new one by default).
+    """
     hits = read_table(spark, tables, "hits", HITS_SCHEMA).distinct()  # replays are whole-row copies
     options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     messages = hits.select(
@@ -140,11 +143,11 @@ def text_publish(spark, tables, out: str | None = None):
     return messages
 
 
-def avro_file_roundtrip(spark, tables, out: str | None = None):
+def avro_file_roundtrip(spark, tables):
     """Write members as Avro container files with the member schema and read them back."""
     schema_json = avro.load_schema()
     members = read_table(spark, tables, "members").where(F.col("name").isNotNull())
-    out = out or fresh_dir(spark, "members-avro-files")
+    out = fresh_dir(spark, "members-avro-files")
     write_avro(members.select("name", "favorite_number", "favorite_color"), out, schema_json)
     return read_avro(spark, out)
 

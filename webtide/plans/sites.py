@@ -46,7 +46,7 @@ def _nodes(spark, tables):
 def hit_visits(spark: SparkSession, tables: str) -> DataFrame:
     """Visits with arrival sequence, written as a table and read back."""
     out = fresh_dir(spark, "visits")
-    _visits(spark, tables, with_seq=True).write.mode("overwrite").parquet(out)
+    _visits(spark, tables, with_seq=True).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -104,17 +104,17 @@ def nested_tree(spark, tables):
     return tr.nested_tree(tr.tree_nodes(v), v.select("host").distinct())
 
 
-def site_tree_documents(spark, tables, out: str | None = None):
-    """Write (host, tree) JSON Lines documents, replacing earlier output, and reload them.
+def site_tree_documents(spark, tables):
+    """Write (host, tree) JSON Lines documents into a new run folder and reload them.
 
-    The folder is written twice in the run to show that the second write
-    replaces the first.
+    The folder is written twice in the run; the second write replaces the
+    first, so a repeated write leaves one copy.
     """
     v = _visits(spark, tables)
     docs = tr.subtree_json(tr.tree_nodes(v), v.select("host").distinct())
-    out = out or fresh_dir(spark, "tree-documents")
-    write_json_lines(docs, out)
+    out = fresh_dir(spark, "tree-documents")
     write_json_lines(docs, out)
+    write_json_lines(docs, out, mode="overwrite")
     return read_json_lines(spark, out, "host string, tree string")
 
 
@@ -127,13 +127,14 @@ def blocklist_match(spark, tables):
     return bl.match_paths(_visits(spark, tables), read_table(spark, tables, "blocklist"))
 
 
-def blocklist_screen(spark, tables, out: str | None = None):
-    """Write blocked and allowed visits to separate folders; return the blocked ones."""
+def blocklist_screen(spark, tables):
+    """Write blocked and allowed visits to separate folders of a new run folder;
+    return the blocked ones."""
     flagged = bl.flag_visits(_visits(spark, tables), read_table(spark, tables, "blocklist"))
     blocked, allowed = bl.split_screened(flagged)
-    out = out or fresh_dir(spark, "screen")
-    blocked.select("hit_id", "host", "segs", "entry_ids").write.mode("overwrite").parquet(f"{out}/blocked")
-    allowed.select("hit_id", "host", "segs").write.mode("overwrite").parquet(f"{out}/allowed")
+    out = fresh_dir(spark, "screen")
+    blocked.select("hit_id", "host", "segs", "entry_ids").write.parquet(f"{out}/blocked")
+    allowed.select("hit_id", "host", "segs").write.parquet(f"{out}/allowed")
     return spark.read.parquet(f"{out}/blocked")
 
 

@@ -1,7 +1,8 @@
 """File sinks and scans: JSON Lines, CSV, plain text and Avro container files.
 
-Writers replace earlier output in their folder (Spark's overwrite mode), so a
-re-run after a failure leaves one copy.
+Writers refuse a folder that already exists unless the caller passes
+``mode="overwrite"``, so nothing is replaced that the caller did not ask to
+replace.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 _AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per line; null fields are left out, as Spark writes them."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode(mode).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema, drop_malformed: bool = False) -> DataFrame:
@@ -25,13 +26,13 @@ def read_json_lines(spark: SparkSession, path: str, schema, drop_malformed: bool
     return reader.json(path)
 
 
-def write_text_lines(df: DataFrame, path: str) -> None:
+def write_text_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a single string column as text files, one value per line."""
-    df.write.mode("overwrite").text(path)
+    df.write.mode(mode).text(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    df.write.mode(mode).option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -50,10 +51,10 @@ def _avro_format(spark: SparkSession) -> str:
     raise RuntimeError("no Avro data source is available in this session")
 
 
-def write_avro(df: DataFrame, path: str, schema_json: str) -> None:
-    """Write Avro container files with the given writer schema, replacing earlier output."""
+def write_avro(df: DataFrame, path: str, schema_json: str, mode: str = "errorifexists") -> None:
+    """Write Avro container files with the given writer schema."""
     fmt = _avro_format(df.sparkSession)
-    df.write.format(fmt).option("avroSchema", schema_json).mode("overwrite").save(path)
+    df.write.format(fmt).option("avroSchema", schema_json).mode(mode).save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
