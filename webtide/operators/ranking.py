@@ -15,12 +15,31 @@ from pyspark.sql import functions as F
 from webtide.session import broadcast_if_small, ensure_checkpoint_dir, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+# Largest group ranked by a plain window (one task per group); bigger groups
+# take the range-partitioned path.
+WINDOW_GROUP_LIMIT = 2_000_000
 
 
-def rank_within_group(df: DataFrame, group: str, order: list[str], out: str = "seq") -> DataFrame:
+def rank_within_group(
+    df: DataFrame, group: str, order: list[str], out: str = "seq", window_limit: int = WINDOW_GROUP_LIMIT
+) -> DataFrame:
     """Add ``out`` = 0-based position of each row within ``group`` ordered by ``order``.
 
     ``order`` must make rows unique within a group, so the rank is determined.
+    The largest group is measured first (an aggregate combined map-side): if
+    every group fits one task, a window partitioned by the group ranks them in
+    one shuffle; otherwise ``range_rank`` spreads hot groups over many tasks.
+    """
+    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_limit:
+        w = Window.partitionBy(group).orderBy(*order)
+        return df.withColumn(out, F.row_number().over(w) - 1)
+    return range_rank(df, group, order, out)
+
+
+def range_rank(df: DataFrame, group: str, order: list[str], out: str = "seq") -> DataFrame:
+    """Rank within groups of any size by range partitioning.
+
     The range-partitioned table is checkpointed (reliably, below the shared
     folder) because its partition boundaries come from sampling and must be the
     same for the counts and for the rows they are added back to.
