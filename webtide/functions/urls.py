@@ -18,6 +18,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Host without its port: a bracketed IPv6 literal through its first "]" (all of
+# it if unclosed), otherwise the text before the first ":".
+_HOST_PART = r"^(\[[^\]]*\]?|[^:]*)"
+
+
 def strip_port(host: Column | str) -> Column:
     """Remove a port from a raw host value.
 
@@ -25,22 +30,18 @@ def strip_port(host: Column | str) -> Column:
     value keeps the text before its first ``:``.  No trimming or case change;
     null stays null.  Applying it twice gives the same result as once.
     """
-    h = _c(host)
-    close = F.instr(h, "]")
-    bracketed = F.when(close > 0, F.substring(h, F.lit(1), close)).otherwise(h)
-    return F.when(h.startswith("["), bracketed).otherwise(F.substring_index(h, ":", 1))
+    return F.regexp_extract(_c(host), _HOST_PART, 1)
 
 
 def clean_host(host: Column | str) -> Column:
     """Canonical host: trimmed, ASCII lower case, port removed, one trailing dot dropped.
 
     Empty results become null so callers can drop them with a null filter.
+    Each step uses the previous one once, so the expression stays linear in size.
     """
-    h = F.trim(_c(host), F.lit(_BLANKS))
-    h = F.translate(h, _UPPER, _LOWER)
-    h = strip_port(h)
-    h = F.when(h.endswith("."), F.substring(h, F.lit(1), F.length(h) - 1)).otherwise(h)
-    return F.when(h != "", h)
+    h = F.translate(F.trim(_c(host), F.lit(_BLANKS)), _UPPER, _LOWER)
+    h = F.regexp_replace(strip_port(h), r"\.$", "")
+    return F.nullif(h, F.lit(""))
 
 
 def url_path(url: Column | str) -> Column:
