@@ -15,12 +15,7 @@ from webtide.functions.text import utf8_text
 from webtide.operators.payloads import BEACON_SCHEMA, decode_json, json_object_ok, tokens
 from webtide.session import fresh_dir, ship_package
 from webtide.sources import avro
-from webtide.sources.files import (
-    read_avro,
-    read_json_lines,
-    write_avro,
-    write_text_lines,
-)
+from webtide.sources.files import read_avro, write_avro, write_text_lines
 from webtide.sources.tables import HITS_SCHEMA, read_table
 from webtide.sources.topics import distinct_records, read_topic, write_topic
 

@@ -12,7 +12,6 @@ after the tables; the tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from webtide.functions.urls import split_path, strip_port
 from webtide.operators import blocklist as bl
@@ -20,7 +19,7 @@ from webtide.operators import profiles as pr
 from webtide.operators import trees as tr
 from webtide.operators import visits as vi
 from webtide.session import fresh_dir
-from webtide.sources.files import write_json_lines, read_json_lines
+from webtide.sources.files import read_json_lines, write_json_lines
 from webtide.sources.tables import HITS_SCHEMA, read_table
 
 # Entity and attribute whose distribution ``attribute_distribution`` shows by default.
