@@ -12,6 +12,7 @@ after the tables; the tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from webtide.functions.urls import split_path, strip_port
 from webtide.operators import blocklist as bl
@@ -151,6 +152,25 @@ def preview_limit(spark, tables, n: int = PREVIEW_ROWS):
     return _hits(spark, tables).orderBy("hit_id").limit(n)
 
 
+LATE_AFTER_SECONDS = 3600  # a hit received more than this long after its event time is late
+
+
+def site_hourly_traffic(spark, tables):
+    """Per site and event-time hour: visits, distinct visitors and late arrivals.
+
+    Hours come from the client event time ``ts``, so late rows count in the hour
+    they happened.  Distinct visitors per (site, hour) are combined map-side on
+    (site, hour, visitor) first, so a hot site is still spread over many tasks.
+    """
+    v = _visits(spark, tables, extra=["ts", "received_at", "client_id"])
+    late = (F.unix_micros("received_at") - F.unix_micros("ts")) > LATE_AFTER_SECONDS * 1_000_000
+    return v.groupBy("host", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_visits"),
+        F.count_distinct("client_id").alias("n_clients"),
+        F.count_if(late).alias("n_late"),
+    )
+
+
 def attribute_value_counts(spark, tables):
     v = _visits(spark, tables, extra=PROFILE_ATTRS)
     return pr.value_counts(v, "host", PROFILE_ATTRS)
@@ -182,7 +202,7 @@ _CLEAN_HOST_SQL = r"""
 VISITS_SQL = rf"""
 WITH d AS (SELECT DISTINCT ON (hit_id) * FROM hits ORDER BY hit_id),
 c AS (
-  SELECT hit_id, received_at, method, status, agent,
+  SELECT hit_id, received_at, ts, client_id, method, status, agent,
          translate(regexp_replace(host, '^\s+|\s+$', '', 'g'),
                    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS h1,
          split_part(regexp_replace(url, '(?i)^https?://[^/]*', ''), '#', 1) AS p
@@ -190,7 +210,7 @@ c AS (
 ),
 c2 AS (SELECT *, {_CLEAN_HOST_SQL} AS h2 FROM c),
 visits AS (
-  SELECT hit_id, h2 AS host, received_at, method, status, agent,
+  SELECT hit_id, h2 AS host, received_at, ts, client_id, method, status, agent,
          (row_number() OVER (PARTITION BY h2 ORDER BY received_at, hit_id) - 1)::BIGINT AS seq,
          list_transform(list_filter(string_split(p, '/'), lambda x: x <> ''),
                         lambda x: split_part(x, '?', 1)) AS segs
@@ -304,6 +324,12 @@ PREVIEW_LIMIT_SQL = f"SELECT * FROM hits ORDER BY hit_id LIMIT {PREVIEW_ROWS}"
 
 EXPLODE_COUNT_MAP_SQL = PREFIX_COUNTS_SQL
 
+SITE_HOURLY_TRAFFIC_SQL = VISITS_SQL + f"""
+SELECT host, date_trunc('hour', ts) AS hour, count(*) AS n_visits, count(DISTINCT client_id) AS n_clients,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > {LATE_AFTER_SECONDS * 1_000_000}) AS n_late
+FROM visits GROUP BY ALL
+"""
+
 ATTRIBUTE_VALUE_COUNTS_SQL = VISITS_SQL + """,
 obs AS (
   SELECT host AS entity, 'method' AS attr, method AS value FROM visits
