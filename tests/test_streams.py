@@ -179,3 +179,36 @@ def test_stop_after_a_batch_and_resume(spark, medium, tmp_path):
     run(False)
     final = latest_rows(read_changelog(spark, str(out / "changes")), ["token"])
     assert_same(final, duck(medium), streams.STREAM_RUNNING_COUNT_SQL)
+
+
+def test_stop_on_threshold_over_several_batches(spark, medium, tmp_path):
+    """Time-ordered topic files read one per trigger: the query stops early and
+    reports totals as of the first 30 s batch that crossed the threshold."""
+    import collections
+
+    table = pq.read_table(os.path.join(medium, "messages.parquet")).sort_by("timestamp")
+    folder = tmp_path / "tables"
+    (folder / "messages.parquet").mkdir(parents=True)
+    n = table.num_rows
+    step = n // 6 + 1
+    for i, lo in enumerate(range(0, n, step)):
+        pq.write_table(table.slice(lo, step), folder / "messages.parquet" / f"part-{i:02d}.parquet")
+        os.utime(folder / "messages.parquet" / f"part-{i:02d}.parquet", (1_000_000 + i, 1_000_000 + i))
+    pq.write_table(pq.read_table(os.path.join(medium, "initial_counts.parquet")), folder / "initial_counts.parquet")
+
+    recs = {}
+    for r in table.to_pylist():
+        if r["topic"] == "wordlines" and r["value"] is not None:
+            recs[(r["partition"], r["offset"])] = r
+    seeds = {r["token"]: r["n"] for r in pq.read_table(os.path.join(medium, "initial_counts.parquet")).to_pylist()}
+    by_batch = collections.defaultdict(collections.Counter)
+    for r in recs.values():
+        by_batch[int(r["timestamp"].timestamp() // 30) * 30].update(r["value"].decode("utf-8", "replace").split(" "))
+    threshold = 60
+    totals = collections.Counter(seeds)
+    for start in sorted(by_batch):
+        totals.update(by_batch[start])
+        if max(totals.values()) >= threshold:
+            break
+    got = streams.stream_stop_on_threshold(spark, str(folder), threshold=threshold, max_files_per_trigger=1)
+    assert {r.token: r.n for r in got.collect()} == dict(totals)

@@ -170,7 +170,9 @@ def totals_as_of(window_counts: DataFrame, seeds: DataFrame, stop_at) -> DataFra
     )
 
 
-def stream_stop_on_threshold(spark, tables, threshold: int = DEFAULT_THRESHOLD, out: str | None = None):
+def stream_stop_on_threshold(
+    spark, tables, threshold: int = DEFAULT_THRESHOLD, out: str | None = None, max_files_per_trigger: int | None = None
+):
     """Running token totals, stopped after the first batch in which one reaches ``threshold``."""
     _start(spark)
     out = out or fresh_dir(spark, "running-count-stop")
@@ -183,7 +185,7 @@ def stream_stop_on_threshold(spark, tables, threshold: int = DEFAULT_THRESHOLD,
         if crossing_batch(current, seeds, threshold) is not None:
             stop.fire(batch_id)
 
-    recs = _records(spark, tables, WORDS, by_arrival=False).where(F.col("value").isNotNull())
+    recs = _records(spark, tables, WORDS, max_files_per_trigger, by_arrival=False).where(F.col("value").isNotNull())
     counts = token_counts_per_batch(recs, WORD_BATCH_SECONDS)
     writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes, check))
     run_available(writer, f"{out}/checkpoint", stop)
