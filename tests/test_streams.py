@@ -18,6 +18,10 @@ ORACLE_JOBS = [
     ("stream_checkpoint_restart", streams.stream_checkpoint_restart, streams.STREAM_CHECKPOINT_RESTART_SQL),
     ("threshold_filter", streams.threshold_filter, streams.THRESHOLD_FILTER_SQL),
     ("stream_prefix_counts", streams.stream_prefix_counts, sites.PREFIX_COUNTS_SQL),
+    ("stream_preview", streams.stream_preview, streams.STREAM_PREVIEW_SQL),
+    ("stream_stop_on_batch_count", streams.stream_stop_on_batch_count, streams.STREAM_STOP_ON_BATCH_COUNT_SQL),
+    ("stream_stop_on_threshold", streams.stream_stop_on_threshold, streams.STREAM_STOP_ON_THRESHOLD_SQL),
+    ("stream_blocklist_alerts", streams.stream_blocklist_alerts, sites.STREAM_BLOCKLIST_ALERTS_SQL),
 ]
 
 

@@ -311,6 +311,19 @@ SELECT host, n_blocked, n_paths, n_visits, n_blocked / n_visits AS share FROM (
 ) WHERE n_blocked > 0
 """
 
+BLOCKLIST_ALERT_THRESHOLD = 100
+
+STREAM_BLOCKLIST_ALERTS_SQL = VISITS_SQL + f"""
+SELECT host, count(*) AS n_blocked, min(received_at) AS first_blocked_at,
+       count(*) >= {BLOCKLIST_ALERT_THRESHOLD} AS alert,
+       max(CASE WHEN rn = {BLOCKLIST_ALERT_THRESHOLD} THEN received_at END) AS alert_at
+FROM (
+  SELECT v.host, v.received_at,
+         row_number() OVER (PARTITION BY v.host ORDER BY v.received_at, v.hit_id) AS rn
+  FROM visits v JOIN blocked b ON v.segs = b.segs
+) GROUP BY host
+"""
+
 UNION_ALL_SQL = r"""
 SELECT host FROM hits
 UNION ALL

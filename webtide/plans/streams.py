@@ -20,6 +20,7 @@ from webtide.functions.urls import clean_host, split_path, url_path
 from webtide.operators import blocklist as bl
 from webtide.operators.payloads import BEACON_SCHEMA, decode_json
 from webtide.operators.visits import path_prefixes
+from webtide.plans.sites import BLOCKLIST_ALERT_THRESHOLD
 from webtide.session import broadcast_if_small, fresh_dir, ship_package
 from webtide.sources import avro
 from webtide.sources.tables import HITS_SCHEMA, read_table, read_table_stream
@@ -45,7 +46,6 @@ WORDS, BEACONS, MEMBERS = "wordlines", "beacons-json", "members-avro"
 WORD_BATCH_SECONDS = 30
 RECORD_BATCH_SECONDS = 5
 DEFAULT_THRESHOLD = 100_000
-ALERT_THRESHOLD = 100
 PREVIEW_ROWS = 10
 SEED_SCHEMA = T.StructType([T.StructField("token", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -323,7 +323,7 @@ def stream_prefix_counts(spark, tables, out: str | None = None, runs: int = 2):
     return latest_rows(read_changelog(spark, f"{out}/changes"), ["host", "prefix"])
 
 
-def stream_blocklist_alerts(spark, tables, threshold: int = ALERT_THRESHOLD, out: str | None = None):
+def stream_blocklist_alerts(spark, tables, threshold: int = BLOCKLIST_ALERT_THRESHOLD, out: str | None = None):
     """Running blocked-visit counts per site with an alert at the ``threshold``-th one.
 
     Each micro-batch joins its visits to the static blocklist (broadcast after a
@@ -493,3 +493,40 @@ FROM occ o FULL JOIN initial_counts s ON o.token = s.token
 STREAM_CHECKPOINT_RESTART_SQL = STREAM_RUNNING_COUNT_SQL
 
 THRESHOLD_FILTER_SQL = f"SELECT * FROM ({STREAM_RUNNING_COUNT_SQL}) WHERE n >= {DEFAULT_THRESHOLD}"
+
+STREAM_PREVIEW_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") * FROM messages WHERE topic = 'wordlines'),
+b AS (SELECT to_timestamp(floor(epoch_us("timestamp") / {WORD_BATCH_SECONDS * 1_000_000}) * {WORD_BATCH_SECONDS}) AS batch_start,
+             partition, "offset", decode(value) AS text FROM r)
+SELECT batch_start, partition, "offset", text FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY partition, "offset") AS rn FROM b
+) WHERE rn <= {PREVIEW_ROWS}
+"""
+
+STREAM_STOP_ON_BATCH_COUNT_SQL = f"""
+WITH c AS ({STREAM_RECORD_COUNT_SQL}),
+stop AS (SELECT min(batch_start) AS b FROM c WHERE n >= {DEFAULT_THRESHOLD})
+SELECT c.* FROM c, stop WHERE stop.b IS NULL OR c.batch_start <= stop.b
+"""
+
+STREAM_STOP_ON_THRESHOLD_SQL = (
+    _WORD_TOKENS_SQL.format(us=WORD_BATCH_SECONDS * 1_000_000, sec=WORD_BATCH_SECONDS)
+    + f""",
+w AS (SELECT batch_start, token, count(*) AS n FROM t GROUP BY batch_start, token),
+s AS (SELECT token, n AS seed FROM initial_counts),
+cum AS (
+  SELECT w.batch_start, sum(w.n) OVER (PARTITION BY w.token ORDER BY w.batch_start) + coalesce(s.seed, 0) AS total
+  FROM w LEFT JOIN s ON w.token = s.token
+),
+crossed AS (
+  SELECT min(batch_start) AS b FROM cum WHERE total >= {DEFAULT_THRESHOLD}
+  UNION ALL
+  SELECT (SELECT min(batch_start) FROM w) FROM s WHERE seed >= {DEFAULT_THRESHOLD}
+),
+stop AS (SELECT min(b) AS b FROM crossed),
+occ AS (SELECT token, sum(n) AS n FROM w, stop WHERE stop.b IS NULL OR w.batch_start <= stop.b GROUP BY token)
+SELECT coalesce(o.token, s.token) AS token, (coalesce(o.n, 0) + coalesce(s.seed, 0))::BIGINT AS n,
+       (SELECT b FROM stop) AS stopped_batch
+FROM occ o FULL JOIN s ON o.token = s.token
+"""
+)
