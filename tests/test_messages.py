@@ -20,6 +20,8 @@ ORACLE_JOBS = [
     ("csv_export", logs.csv_export, logs.CSV_EXPORT_SQL),
     ("rule_timing_summary", logs.rule_timing_summary, logs.RULE_TIMING_SUMMARY_SQL),
     ("complement_pair", orders.complement_pair, orders.COMPLEMENT_PAIR_SQL),
+    ("json_payload_decode", messages.json_payload_decode, messages.JSON_PAYLOAD_DECODE_SQL),
+    ("json_scan_drop_malformed", messages.json_scan_drop_malformed, messages.JSON_SCAN_DROP_MALFORMED_SQL),
 ]
 
 

@@ -22,6 +22,8 @@ ORACLE_JOBS = [
     ("stream_stop_on_batch_count", streams.stream_stop_on_batch_count, streams.STREAM_STOP_ON_BATCH_COUNT_SQL),
     ("stream_stop_on_threshold", streams.stream_stop_on_threshold, streams.STREAM_STOP_ON_THRESHOLD_SQL),
     ("stream_blocklist_alerts", streams.stream_blocklist_alerts, sites.STREAM_BLOCKLIST_ALERTS_SQL),
+    ("stream_json_to_table", streams.stream_json_to_table, streams.STREAM_JSON_TO_TABLE_SQL),
+    ("stream_json_beacon_counts", streams.stream_json_beacon_counts, streams.STREAM_JSON_BEACON_COUNTS_SQL),
 ]
 
 

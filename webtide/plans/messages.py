@@ -172,3 +172,29 @@ SELECT partition, "offset", (generate_subscripts(toks, 1) - 1)::INT AS pos, unne
 """
 
 ROWS_TO_TABLE_SQL = "SELECT token, n FROM initial_counts"
+
+# Beacon payloads decoded by the same rules: ok only for one valid UTF-8 JSON
+# object; each field only when its JSON type fits the column.
+BEACONS_SQL = """
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp", key, value
+           FROM messages WHERE topic = 'beacons-json'),
+d AS (SELECT *, try(decode(value)) AS txt FROM r),
+j AS (SELECT *, coalesce(json_valid(txt) AND json_type(try(json(txt))) = 'OBJECT', false) AS ok FROM d),
+b AS (
+  SELECT partition, "offset", "timestamp", key, ok,
+    CASE WHEN ok AND json_type(txt, '$.host') = 'VARCHAR' THEN json_extract_string(txt, '$.host') END AS host,
+    CASE WHEN ok AND json_type(txt, '$.path') = 'VARCHAR' THEN json_extract_string(txt, '$.path') END AS path,
+    CASE WHEN ok AND json_type(txt, '$.status') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(try_cast(json_extract_string(txt, '$.status') AS BIGINT) AS INTEGER) END AS status,
+    CASE WHEN ok AND json_type(txt, '$.visitor') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(txt, '$.visitor') AS BIGINT) END AS visitor,
+    CASE WHEN ok AND json_type(txt, '$.ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN json_extract_string(txt, '$.ms')::DOUBLE END AS ms,
+    CASE WHEN ok AND json_type(txt, '$.ref') = 'VARCHAR' THEN json_extract_string(txt, '$.ref') END AS ref
+  FROM j
+)
+"""
+
+JSON_PAYLOAD_DECODE_SQL = BEACONS_SQL + 'SELECT partition, "offset", ok, host, path, status, visitor, ms, ref FROM b'
+
+JSON_SCAN_DROP_MALFORMED_SQL = BEACONS_SQL + "SELECT host, path, status, visitor, ms, ref FROM b WHERE ok"

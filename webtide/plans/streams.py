@@ -20,6 +20,7 @@ from webtide.functions.urls import clean_host, split_path, url_path
 from webtide.operators import blocklist as bl
 from webtide.operators.payloads import BEACON_SCHEMA, decode_json
 from webtide.operators.visits import path_prefixes
+from webtide.plans.messages import BEACONS_SQL
 from webtide.plans.sites import BLOCKLIST_ALERT_THRESHOLD
 from webtide.session import broadcast_if_small, fresh_dir, ship_package
 from webtide.sources import avro
@@ -530,3 +531,12 @@ SELECT coalesce(o.token, s.token) AS token, (coalesce(o.n, 0) + coalesce(s.seed,
 FROM occ o FULL JOIN s ON o.token = s.token
 """
 )
+
+STREAM_JSON_TO_TABLE_SQL = BEACONS_SQL + """
+SELECT partition, "offset", "timestamp", try(decode(key)) AS key_text, host, path, status, visitor, ms, ref
+FROM b WHERE ok
+"""
+
+STREAM_JSON_BEACON_COUNTS_SQL = BEACONS_SQL + """
+SELECT host, status, count(*) AS n, avg(ms) AS mean_ms FROM b WHERE ok AND host IS NOT NULL GROUP BY host, status
+"""
