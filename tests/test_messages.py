@@ -22,6 +22,8 @@ ORACLE_JOBS = [
     ("complement_pair", orders.complement_pair, orders.COMPLEMENT_PAIR_SQL),
     ("json_payload_decode", messages.json_payload_decode, messages.JSON_PAYLOAD_DECODE_SQL),
     ("json_scan_drop_malformed", messages.json_scan_drop_malformed, messages.JSON_SCAN_DROP_MALFORMED_SQL),
+    ("text_publish", messages.text_publish, messages.TEXT_PUBLISH_SQL),
+    ("avro_file_roundtrip", messages.avro_file_roundtrip, messages.AVRO_FILE_ROUNDTRIP_SQL),
 ]
 
 

@@ -30,6 +30,7 @@ ORACLE_JOBS = [
     ("attribute_value_frequency", sites.attribute_value_frequency, sites.ATTRIBUTE_VALUE_FREQUENCY_SQL),
     ("attribute_distribution", sites.attribute_distribution, sites.ATTRIBUTE_DISTRIBUTION_SQL),
     ("site_hourly_traffic", sites.site_hourly_traffic, sites.SITE_HOURLY_TRAFFIC_SQL),
+    ("attribute_profile", sites.attribute_profile, sites.ATTRIBUTE_PROFILE_SQL),
 ]
 
 

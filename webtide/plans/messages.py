@@ -198,3 +198,7 @@ b AS (
 JSON_PAYLOAD_DECODE_SQL = BEACONS_SQL + 'SELECT partition, "offset", ok, host, path, status, visitor, ms, ref FROM b'
 
 JSON_SCAN_DROP_MALFORMED_SQL = BEACONS_SQL + "SELECT host, path, status, visitor, ms, ref FROM b WHERE ok"
+
+TEXT_PUBLISH_SQL = "SELECT line_id, NULL::BLOB AS key, encode(line) AS value FROM rule_log"
+
+AVRO_FILE_ROUNDTRIP_SQL = "SELECT name, favorite_number, favorite_color FROM members WHERE name IS NOT NULL"

@@ -361,6 +361,12 @@ ATTRIBUTE_VALUE_FREQUENCY_SQL = (
     + ")"
 )
 
+ATTRIBUTE_PROFILE_SQL = (
+    "SELECT entity, map_from_entries(list(struct_pack(k := attr, v := dist))) AS profile FROM ("
+    "SELECT entity, attr, map_from_entries(list(struct_pack(k := coalesce(value, '<null>'), v := freq))) AS dist "
+    "FROM (" + ATTRIBUTE_VALUE_FREQUENCY_SQL + ") GROUP BY entity, attr) GROUP BY entity"
+)
+
 ATTRIBUTE_DISTRIBUTION_SQL = (
     "SELECT value, n, freq FROM ("
     + ATTRIBUTE_VALUE_FREQUENCY_SQL
