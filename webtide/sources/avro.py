@@ -1,10 +1,11 @@
 """Bare Avro datums in message values: schema loading, encoding and decoding.
 
 A message value here is one Avro binary datum with no container header, magic
-byte or schema id.  When Spark's ``from_avro``/``to_avro`` are loaded they do
-the work on the JVM.  Otherwise a small codec, written from the Avro
-specification for flat records of primitive fields and two-branch nullable
-unions, runs inside Arrow batches on the executors (``pandas_udf``).
+byte or schema id.  A small codec, written from the Avro specification for flat
+records of primitive fields and two-branch nullable unions, runs inside Arrow
+batches on the executors (``pandas_udf``).  It rejects a datum with bytes left
+over or invalid UTF-8, which Spark's ``from_avro`` (when the spark-avro module
+is loaded at all) would accept.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import struct as _struct
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,16 +195,6 @@ def encode_datum(values, fields: list[Field]) -> bytes:
 # ---------------------------------------------------------------- columns
 
 
-def _jvm_avro_loaded(spark: SparkSession) -> bool:
-    try:
-        spark._jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
-            "avro", spark._jsparkSession.sessionState().conf()
-        )
-        return True
-    except Exception:
-        return False
-
-
 def decode_column(value: Column, schema_json: str, mode: str = "PERMISSIVE") -> Column:
     """Decode a binary column of bare datums to ``struct<ok, fields...>``.
 
