@@ -122,13 +122,17 @@ def stream_stop_on_batch_count(spark, tables, threshold: int = DEFAULT_THRESHOLD
 
 
 def _running_count(spark, tables, out, max_files=None, runs: int = 1):
+    """Running totals over ``runs`` starts of one query; every start but the last
+    is stopped after its first micro-batch, the last runs to the end."""
     _start(spark)
     recs = _records(spark, tables, WORDS, max_files).where(F.col("value").isNotNull())
     seeds = read_table_stream(spark, tables, "initial_counts", SEED_SCHEMA)
     totals = running_token_totals(recs, seeds)
-    for _ in range(runs):
-        writer = totals.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes"))
-        run_available(writer, f"{out}/checkpoint")
+    for run in range(runs):
+        stop = StopSignal() if run < runs - 1 else None
+        hook = (lambda _batch, batch_id, s=stop: s.fire(batch_id)) if stop else None
+        writer = totals.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes", hook))
+        run_available(writer, f"{out}/checkpoint", stop)
     return latest_rows(read_changelog(spark, f"{out}/changes"), ["token"])
 
 
@@ -137,13 +141,15 @@ def stream_running_count(spark, tables, out: str | None = None):
     return _running_count(spark, tables, out or fresh_dir(spark, "running-count"))
 
 
-def stream_checkpoint_restart(spark, tables, out: str | None = None, runs: int = 2):
+def stream_checkpoint_restart(spark, tables, out: str | None = None, runs: int = 3, max_files_per_trigger=None):
     """Running totals over ``runs`` starts of the same query from one checkpoint.
 
-    Later starts resume from the checkpoint: records already counted and the
-    seeds are not applied again.
+    Every start but the last is stopped after one micro-batch; each later start
+    resumes from the checkpoint, so records already counted and the seeds are
+    not applied again.
     """
-    return _running_count(spark, tables, out or fresh_dir(spark, "running-count-restart"), runs=runs)
+    out = out or fresh_dir(spark, "running-count-restart")
+    return _running_count(spark, tables, out, max_files=max_files_per_trigger, runs=runs)
 
 
 def crossing_batch(window_counts: DataFrame, seeds: DataFrame, threshold: int):
