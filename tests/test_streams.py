@@ -218,3 +218,16 @@ def test_stop_on_threshold_over_several_batches(spark, medium, tmp_path):
             break
     got = streams.stream_stop_on_threshold(spark, str(folder), threshold=threshold, max_files_per_trigger=1)
     assert {r.token: r.n for r in got.collect()} == dict(totals)
+
+
+def test_prefix_counts_resume_over_hit_files(spark, medium, tmp_path):
+    """Hits split over several files, stopped after a batch twice: same rows as the batch job."""
+    folder = tmp_path / "tables"
+    (folder / "hits.parquet").mkdir(parents=True)
+    table = pq.read_table(os.path.join(medium, "hits.parquet"))
+    n = table.num_rows
+    step = n // 4 + 1
+    for i, lo in enumerate(range(0, n, step)):
+        pq.write_table(table.slice(lo, step), folder / "hits.parquet" / f"part-{i}.parquet")
+    got = streams.stream_prefix_counts(spark, str(folder), runs=3, max_files_per_trigger=1)
+    assert_same(got, duck(medium), sites.PREFIX_COUNTS_SQL)

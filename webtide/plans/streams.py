@@ -317,16 +317,22 @@ def _hit_visits_stream(spark, tables, max_files=None):
     )
 
 
-def stream_prefix_counts(spark, tables, out: str | None = None, runs: int = 2):
-    """Running per-site prefix visit counts; the second start resumes from the checkpoint."""
+def stream_prefix_counts(spark, tables, out: str | None = None, runs: int = 2, max_files_per_trigger=None):
+    """Running per-site prefix visit counts.
+
+    Every start but the last is stopped after one micro-batch and the next
+    resumes from the checkpoint; the final rows equal one uninterrupted run.
+    """
     _start(spark)
     out = out or fresh_dir(spark, "prefix-counts")
-    counts = path_prefixes(_hit_visits_stream(spark, tables)).groupBy("host", "prefix").agg(
+    counts = path_prefixes(_hit_visits_stream(spark, tables, max_files_per_trigger)).groupBy("host", "prefix").agg(
         F.count(F.lit(1)).alias("n")
     )
-    for _ in range(runs):
-        writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes"))
-        run_available(writer, f"{out}/checkpoint")
+    for run in range(runs):
+        stop = StopSignal() if run < runs - 1 else None
+        hook = (lambda _batch, batch_id, s=stop: s.fire(batch_id)) if stop else None
+        writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes", hook))
+        run_available(writer, f"{out}/checkpoint", stop)
     return latest_rows(read_changelog(spark, f"{out}/changes"), ["host", "prefix"])
 
 
