@@ -174,3 +174,13 @@ def test_range_rank_equals_window(spark):
     assert sorted(tuple(r) for r in range_rank(df, "g", ["t", "id"]).select("g", "t", "id", "seq").collect()) == expect
     small_limit = rank_within_group(df, "g", ["t", "id"], window_limit=10)
     assert sorted(tuple(r) for r in small_limit.select("g", "t", "id", "seq").collect()) == expect
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from webtide.session import broadcast_if_small
+
+    side = spark.createDataFrame([(i,) for i in range(5)], "k long")
+    hinted = broadcast_if_small(side, limit=10)._jdf.queryExecution().logical().toString()
+    plain = broadcast_if_small(side, limit=3)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in hinted.lower()
+    assert "broadcast" not in plain.lower()
