@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +26,11 @@ def shared_dir(spark: SparkSession) -> str:
         opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = opt.get() if opt.isDefined() else None
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        # One machine: any folder is shared.  A cluster has to name its own.
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="webtide-"))
+        path = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return path.rstrip("/")
 
 
