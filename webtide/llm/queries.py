@@ -6,8 +6,9 @@ Every function takes ``(spark, folder)`` and covers its whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from webtide.llm import licenses, near_dups, quality_rules
+from webtide.llm import languages, licenses, mixing, near_dups, passages, pieces, quality_model, quality_rules, scoring, vector_dups
 from webtide.sources.tables import read_table
 
 
@@ -26,3 +27,54 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses named in every document."""
     return licenses.license_labels(read_table(spark, folder, "documents"))
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability and draw of every document for a mixture that lifts small sources, languages and topics."""
+    drawn = mixing.mix_documents(read_table(spark, folder, "documents"))
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    predicted = languages.predict_languages(docs, languages.fit_languages(docs))
+    return predicted.select("doc_id", languages.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, each with the document that keeps it."""
+    return passages.repeated_passages(read_table(spark, folder, "documents")).drop("node")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every embedding."""
+    return vector_dups.near_duplicate_vectors(read_table(spark, folder, "embeddings"), cosine=0.95)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts every document."""
+    return scoring.score_texts(read_table(spark, folder, "documents"))
+
+
+def encode_and_decode(docs: DataFrame) -> DataFrame:
+    """Piece ids of every text, the scores of the best segmentations, and whether the ids give the text back."""
+    vocabulary = pieces.load_pieces()
+    decoded = pieces.decode_ids(pieces.encode_texts(docs, vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id", "ids", F.size("ids").alias("n_pieces"), "log_score", "others",
+        (F.xxhash64("text") == F.col("text_key")).alias("round_trip"),
+    )
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids and next-best segmentations of every document."""
+    return encode_and_decode(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    model = quality_model.fit_quality(docs, read_table(spark, folder, "labels"))
+    scored = quality_model.score_quality(docs, model)
+    return scored.select("doc_id", languages.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -6,7 +6,7 @@ are found and hashed for all its texts at once instead of text by text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -70,6 +70,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+def span_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function giving a number for each range of bytes that depends on the bytes alone, not their place."""
+    power, inverse = _powers(1 << max(20, len(data).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * power[: len(data)], out=total[1:])
+    return lambda starts, ends: (total[ends] - total[starts]) * inverse[starts]
+
+
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
     """Hash every word ``[^\\x20\\x09-\\x0D]+`` of a block.
 
@@ -84,10 +92,7 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
     before[edges], after[edges - 1] = False, False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    power, inverse = _powers(1 << max(20, int(n).bit_length()))
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[LOWER[data] if lower else data] * power[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    hashes = mix(span_sums(LOWER[data] if lower else data)(starts, ends))
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
 
