@@ -171,12 +171,19 @@ def solve_words(data: np.ndarray, sizes: np.ndarray, finder: _Finder) -> Lattice
 
 
 def search_back(lattice: Lattice, words: list[int], n: int) -> list[tuple[float, list[list[int]]]]:
-    """The ``n`` best segmentations of a sequence of words, best first: score, and pieces by word."""
+    """The ``n`` best segmentations of a sequence of words, best first: score, and pieces by word.
+
+    Only the ``n`` best ways from a node to the end can be part of them, so a node
+    is left that often at most, however many segmentations tie.
+    """
     before = np.concatenate([[0.0], np.cumsum(lattice.forward[lattice.last[words]])]).tolist()
-    found, made = [], 0
+    found, made, left = [], 0, {}
     heap = [(-before[-1], 0, len(words) - 1, int(lattice.last[words[-1]]), 0.0, None)]
     while heap and len(found) < n:
         cost, _, k, node, behind, path = heapq.heappop(heap)
+        left[k, node] = left.get((k, node), 0) + 1
+        if left[k, node] > n:
+            continue
         if node == lattice.first[words[k]]:
             if k == 0:
                 pieces = [[] for _ in words]
@@ -190,7 +197,7 @@ def search_back(lattice: Lattice, words: list[int], n: int) -> list[tuple[float,
         for e in range(lattice.into[node], lattice.into[node + 1]):
             start, score = int(lattice.start[e]), behind + float(lattice.score[e])
             made += 1
-            heapq.heappush(heap, (-(before[k] + float(lattice.forward[start]) + score), made, k, start, score, (k, int(lattice.piece[e]), path)))
+            heapq.heappush(heap, (-(before[k] + float(lattice.forward[start]) + score), -made, k, start, score, (k, int(lattice.piece[e]), path)))
     return found
 
 
