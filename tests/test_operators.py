@@ -10,11 +10,12 @@ from webtide.operators import pairs, profiles, timings, trees, visits
 
 
 def test_strip_port(spark):
-    rows = [("video.example.org:8030",), ("www.example.org:81",), ("example.org",), ("[::1]:80",), (None,), ("[::1",)]
-    got = [r[0] for r in spark.createDataFrame(rows, "h string").select(strip_port("h")).collect()]
-    assert got == ["video.example.org", "www.example.org", "example.org", "[::1]", None, "[::1"]
-    twice = spark.createDataFrame(rows, "h string").select(strip_port(strip_port("h"))).collect()
-    assert [r[0] for r in twice] == got
+    cases = {"shop.test:443": "shop.test", "10.1.2.3:9000": "10.1.2.3", "plain": "plain", "[fe80::2]:80": "[fe80::2]", "[fe80::2": "[fe80::2", None: None}
+    hosts = spark.createDataFrame([(h,) for h in cases], "h string")
+    once = {r.h: r.s for r in hosts.select("h", strip_port("h").alias("s")).collect()}
+    assert once == cases
+    twice = {r.h: r.s for r in hosts.select("h", strip_port(strip_port("h")).alias("s")).collect()}
+    assert twice == cases
 
 
 def test_clean_host(spark):
@@ -45,42 +46,47 @@ def _visits(spark, rows):
 
 
 def test_dedupe_and_counts(spark):
-    h = [["p"], ["d"], [], ["d"], ["p"], ["p"]]
-    g = [["a", ""], ["b", ""], ["c"]]
-    rows = [(i, "h", i, s) for i, s in enumerate(h)] + [(10 + i, "g", i, s) for i, s in enumerate(g)] + [(20, "e", 0, [])]
+    # Every third visit of a host repeats a path, and every fifth asks for the root.
+    rows = [(100 * h + i, f"host{h}", i, [] if i % 5 == 4 else ["page", str(i % 3)]) for h in range(2) for i in range(10 + h)]
+    rows.append((900, "quiet", 0, []))
     v = _visits(spark, rows)
-    d = {(r.host, tuple(r.segs)): r.last_seq for r in visits.dedupe_paths(v).collect()}
-    assert d == {("h", ("d",)): 3, ("h", ("p",)): 5, ("g", ("a", "")): 0, ("g", ("b", "")): 1, ("g", ("c",)): 2}
-    again = visits.dedupe_paths(visits.dedupe_paths(v).withColumnRenamed("last_seq", "seq"))
-    assert {(r.host, tuple(r.segs)): r.last_seq for r in again.collect()} == d
-    per = {r.host: (r.n_visits, r.n_distinct_paths) for r in visits.paths_per_host(v).collect()}
-    assert per == {"h": (6, 2), "g": (3, 3), "e": (1, 0)}
-
-
-def _root_tree(spark):
-    paths = ["1/2/3", "1/2/4", "1/2/5", "2/4", "2/5", "2/6"]
-    return _visits(spark, [(i, "root", i, p.split("/")) for i, p in enumerate(paths)])
+    last, per = {}, {}
+    for _, host, seq, segs in rows:
+        n, paths = per.setdefault(host, (0, set()))
+        per[host] = (n + 1, paths | ({tuple(segs)} if segs else set()))
+        if segs:
+            last[host, tuple(segs)] = seq
+    once = visits.dedupe_paths(v)
+    assert {(r.host, tuple(r.segs)): r.last_seq for r in once.collect()} == last
+    again = visits.dedupe_paths(once.withColumnRenamed("last_seq", "seq"))
+    assert {(r.host, tuple(r.segs)): r.last_seq for r in again.collect()} == last
+    assert {r.host: (r.n_visits, r.n_distinct_paths) for r in visits.paths_per_host(v).collect()} == {h: (n, len(s)) for h, (n, s) in per.items()}
 
 
 def test_tree_operators(spark):
-    v = _root_tree(spark)
-    pre = visits.path_prefixes(v)
-    assert pre.count() == 15
-    counts = {r.prefix: r.n for r in visits.prefix_counts(pre).collect()}
-    assert counts["1"] == 3 and counts["1/2"] == 3 and counts["2"] == 3 and counts["2/6"] == 1
+    paths = [["docs"], ["docs", "api", "v2"], ["docs", "api", "v2"], ["docs", "faq"], ["img", "logo"]]
+    v = _visits(spark, [(i, "site", i, p) for i, p in enumerate(paths)])
+    counts = {r.prefix: r.n for r in visits.prefix_counts(visits.path_prefixes(v)).collect()}
+    assert counts == {"docs": 4, "docs/api": 2, "docs/api/v2": 2, "docs/faq": 1, "img": 1, "img/logo": 1}
     nodes = trees.tree_nodes(v)
-    assert nodes.count() == 9 and nodes.where("is_terminal").count() == 6
+    assert nodes.where("is_terminal").count() == 4
     fan = {r.node: r.n_children for r in trees.directory_fanout(nodes).collect()}
-    assert fan == {"root": 2, "root/1": 1, "root/1/2": 3, "root/2": 3}
-    leaves = sorted(r.leaf for r in trees.leaf_paths(nodes).collect())
-    assert leaves == ["root/1/2/3", "root/1/2/4", "root/1/2/5", "root/2/4", "root/2/5", "root/2/6"]
+    assert fan == {"site": 2, "site/docs": 2, "site/docs/api": 1, "site/img": 1}
+    assert {r.leaf for r in trees.leaf_paths(nodes).collect()} == {"site/docs/api/v2", "site/docs/faq", "site/img/logo"}
+    tree = {"docs": {"api": {"v2": {}}, "faq": {}}, "img": {"logo": {}}}
     hosts = v.select("host").distinct()
-    sub = trees.subtree_json(nodes, hosts).first().tree
-    assert sub == '{"1":{"2":{"3":{},"4":{},"5":{}}},"2":{"4":{},"5":{},"6":{}}}'
-    assert trees.nested_tree(nodes, hosts).first().tree == '{"root":' + sub + "}"
-    probes = spark.createDataFrame([(["2"],), (["1", "2"],), (["3"],)], "segs array<string>")
-    look = {tuple(r.probe): r.children for r in trees.node_lookup(nodes, probes).collect()}
-    assert look == {("2",): ["4", "5", "6"], ("1", "2"): ["3", "4", "5"]}
+    assert json.loads(trees.subtree_json(nodes, hosts).first().tree) == tree
+    assert json.loads(trees.nested_tree(nodes, hosts).first().tree) == {"site": tree}
+    probes = spark.createDataFrame([(["docs"],), (["img", "logo"],), (["none"],)], "segs array<string>")
+    found = {tuple(r.probe): r.children for r in trees.node_lookup(nodes, probes).collect()}
+    assert found[("docs",)] == ["api", "faq"] and ("none",) not in found
+
+
+def test_line_separators_in_segments(spark):
+    names = ["a\u2028b", "\u2029", "c\u0085"]
+    v = _visits(spark, [(i, "h", i, [name, "x"]) for i, name in enumerate(names)])
+    tree = trees.nested_tree(trees.tree_nodes(v), v.select("host").distinct()).first().tree
+    assert json.loads(tree) == {"h": {name: {"x": {}} for name in names}}
 
 
 def test_empty_segment_and_escapes(spark):
@@ -96,18 +102,13 @@ def test_empty_segment_and_escapes(spark):
 
 
 def test_blocklist_probes(spark):
-    # Made-up blocklist entries, one repeated.
-    entries = spark.createDataFrame(
-        [(1, "aaa/bbb/ccc"), (2, "aaa/bbb/ddd"), (3, "ccc/bbb/ddd"), (4, "ccc/bbb/ddd"), (5, "/")],
-        "entry_id long, path string",
-    )
-    probes = ["aaa/bbb/ccc", "ccc/bbb/ddd", "aaa/bbb/dd", "aaa/bbb", "tt/bbb/dd", "aaa/bbb/ccc/x", ""]
-    v = _visits(spark, [(i, "h", i, [s for s in p.split("/") if s]) for i, p in enumerate(probes)])
-    got = {"/".join(r.segs): r.blocked for r in bl.match_paths(v, entries).collect()}
-    assert got == {"aaa/bbb/ccc": True, "ccc/bbb/ddd": True, "aaa/bbb/dd": False, "aaa/bbb": False,
-                   "tt/bbb/dd": False, "aaa/bbb/ccc/x": False, "": False}
-    flagged = {"/".join(r.segs): r.entry_ids for r in bl.flag_visits(v, entries).collect()}
-    assert flagged["ccc/bbb/ddd"] == [3, 4]
+    listed = {7: "/admin/setup/", 8: "backup.zip", 9: "admin/setup", 10: "//"}
+    entries = spark.createDataFrame(list(listed.items()), "entry_id long, path string")
+    asked = {("admin", "setup"): [7, 9], ("backup.zip",): [8], ("admin",): None, ("admin", "setup", "run"): None, (): None}
+    v = _visits(spark, [(i, "h", i, list(p)) for i, p in enumerate(asked)])
+    assert {tuple(r.segs): r.blocked for r in bl.match_paths(v, entries).collect()} == {p: bool(ids) for p, ids in asked.items()}
+    flagged = {tuple(r.segs): r.entry_ids for r in bl.flag_visits(v, entries).collect()}
+    assert all(flagged[p] == ids for p, ids in asked.items() if ids)
 
 
 def test_profile_rounding(spark):

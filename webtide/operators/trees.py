@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 def json_string(col: Column | str) -> Column:
     """A string value as JSON text, quotes included, escaped by Spark's JSON writer."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract(F.to_json(F.struct(c.alias("k"))), r'^\{"k":(.*)\}$', 1)
+    wrapped = F.to_json(F.struct(c.alias("k")))  # {"k":...}
+    return F.substr(wrapped, F.lit(6), F.length(wrapped) - 6)
 
 
 def tree_nodes(v: DataFrame) -> DataFrame:

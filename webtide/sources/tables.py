@@ -45,6 +45,14 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
     return reader.parquet(table_path(folder, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which may be a URI of any file system Spark reads, is a folder."""
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(sc._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger=None):
     """Read table ``name`` in ``folder`` as a stream of its files.
 
@@ -54,9 +62,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_f
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    import os
-
     path = table_path(folder, name)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
