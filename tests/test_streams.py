@@ -231,3 +231,17 @@ def test_prefix_counts_resume_over_hit_files(spark, medium, tmp_path):
         pq.write_table(table.slice(lo, step), folder / "hits.parquet" / f"part-{i}.parquet")
     got = streams.stream_prefix_counts(spark, str(folder), runs=3, max_files_per_trigger=1)
     assert_same(got, duck(medium), sites.PREFIX_COUNTS_SQL)
+
+
+def test_old_records_in_a_later_file_are_counted(spark, tmp_path):
+    """Words read after much newer ones count, also when the folder is given as a URI."""
+    import datetime as dt
+
+    from webtide.plans.streams import stream_word_count
+    from webtide.sources.tables import MESSAGE_SCHEMA
+
+    for i, day in enumerate((9, 9, 9, 2, 2)):
+        row = ("wordlines", 0, i, dt.datetime(2026, 3, day, 12, 0, i), None, b"word")
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "messages.parquet"))
+    counts = stream_word_count(spark, f"file://{tmp_path}", max_files_per_trigger=1)
+    assert sum(r.n for r in counts.collect()) == 5

@@ -27,7 +27,6 @@ from webtide.sources import avro
 from webtide.sources.tables import HITS_SCHEMA, read_table, read_table_stream
 from webtide.sources.topics import read_topic_stream
 from webtide.streaming.core import (
-    DEFAULT_DELAY,
     StopSignal,
     changelog_writer,
     latest_groups,
@@ -38,6 +37,7 @@ from webtide.streaming.core import (
 )
 from webtide.streaming.counts import (
     dedupe_records,
+    drop_repeats,
     record_counts_per_batch,
     running_token_totals,
     token_counts_per_batch,
@@ -51,9 +51,9 @@ PREVIEW_ROWS = 10
 SEED_SCHEMA = T.StructType([T.StructField("token", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def _records(spark, tables, topic=None, max_files=None, by_arrival: bool = True) -> DataFrame:
+def _records(spark, tables, topic=None, max_files=None) -> DataFrame:
     stream = read_topic_stream(spark, tables, topic, max_files_per_trigger=max_files)
-    return dedupe_records(stream, by_arrival=by_arrival)
+    return dedupe_records(stream)
 
 
 def _start(spark: SparkSession) -> None:
@@ -79,7 +79,7 @@ def stream_word_count(
     """
     _start(spark)
     out = out or fresh_dir(spark, "word-count")
-    recs = _records(spark, tables, WORDS, max_files_per_trigger, by_arrival=False).where(F.col("value").isNotNull())
+    recs = _records(spark, tables, WORDS, max_files_per_trigger).where(F.col("value").isNotNull())
     counts = token_counts_per_batch(recs, seconds)
     hook = (lambda batch, _id: batch.show(PREVIEW_ROWS, truncate=False)) if show else None
     writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes", hook))
@@ -91,7 +91,7 @@ def stream_record_count(spark, tables, seconds: int = RECORD_BATCH_SECONDS, out:
     """Counts of identical (topic, key, value) records within each event-time batch."""
     _start(spark)
     out = out or fresh_dir(spark, "record-count")
-    counts = record_counts_per_batch(_records(spark, tables, by_arrival=False), seconds)
+    counts = record_counts_per_batch(_records(spark, tables), seconds)
     writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes"))
     run_available(writer, f"{out}/checkpoint")
     return latest_rows(read_changelog(spark, f"{out}/changes"), ["batch_start", "topic", "key", "value"])
@@ -110,7 +110,7 @@ def stream_stop_on_batch_count(spark, tables, threshold: int = DEFAULT_THRESHOLD
         if not current.where(F.col("n") >= threshold).limit(1).isEmpty():
             stop.fire(batch_id)
 
-    counts = record_counts_per_batch(_records(spark, tables, by_arrival=False), RECORD_BATCH_SECONDS)
+    counts = record_counts_per_batch(_records(spark, tables), RECORD_BATCH_SECONDS)
     writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes, check))
     run_available(writer, f"{out}/checkpoint", stop)
     current = latest_rows(read_changelog(spark, changes), ["batch_start", "topic", "key", "value"])
@@ -192,7 +192,7 @@ def stream_stop_on_threshold(
         if crossing_batch(current, seeds, threshold) is not None:
             stop.fire(batch_id)
 
-    recs = _records(spark, tables, WORDS, max_files_per_trigger, by_arrival=False).where(F.col("value").isNotNull())
+    recs = _records(spark, tables, WORDS, max_files_per_trigger).where(F.col("value").isNotNull())
     counts = token_counts_per_batch(recs, WORD_BATCH_SECONDS)
     writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes, check))
     run_available(writer, f"{out}/checkpoint", stop)
@@ -306,10 +306,7 @@ def avro_stream_running_count(spark, tables, threshold: int = DEFAULT_THRESHOLD,
 
 def _hit_visits_stream(spark, tables, max_files=None):
     hits = read_table_stream(spark, tables, "hits", HITS_SCHEMA, max_files)
-    # Replays are caught within the delay of their first arrival (batch clock),
-    # so hits are never dropped for an old received_at.
-    clocked = hits.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", DEFAULT_DELAY)
-    distinct = clocked.dropDuplicatesWithinWatermark(["hit_id"]).drop("_arrival")
+    distinct = drop_repeats(hits, ["hit_id"])
     return (
         distinct.select(
             "hit_id", "received_at", clean_host("host").alias("host"), split_path(url_path("url")).alias("segs")

@@ -17,9 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Records may arrive this much later than newer ones and still be counted;
-# topic timestamps run up to two hours early.
-DEFAULT_DELAY = "3 hours"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

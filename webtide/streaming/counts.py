@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from webtide.functions.text import space_tokens, utf8_text
 from webtide.sources.topics import RECORD_ID
-from webtide.streaming.core import DEFAULT_DELAY
 
 
-def dedupe_records(stream: DataFrame, delay: str = DEFAULT_DELAY, by_arrival: bool = True) -> DataFrame:
-    """Drop redelivered records, keeping each record id for ``delay``.
+def dedupe_records(stream: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop redelivered records, however late they come.
 
-    ``by_arrival`` measures the delay on the micro-batch clock: a redelivery
-    arriving within ``delay`` of the original is dropped, and no record is
-    ever discarded for an old timestamp, so running totals stay exact however
-    the input is ordered.  Event-time windowed counts instead set
-    ``by_arrival=False``: the watermark then runs on the record timestamp and
-    also lets window state be evicted, at the price of dropping records more
-    than ``delay`` behind the newest one seen.
+    Every record id stays in the state store.  Where redeliveries are known to
+    follow soon, ``delay`` keeps ids only that long after their first arrival, on
+    the clock of the micro-batches; no record is dropped for an old timestamp.
     """
-    if by_arrival:
-        clocked = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", delay)
-        return clocked.dropDuplicatesWithinWatermark(RECORD_ID).drop("_arrival")
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+    return drop_repeats(stream, RECORD_ID, delay)
+
+
+def drop_repeats(stream: DataFrame, keys: list[str], delay: str | None = None) -> DataFrame:
+    """Keep the first row of each key; see ``dedupe_records`` for ``delay``."""
+    if delay is None:
+        return stream.dropDuplicates(keys)
+    clocked = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", delay)
+    return clocked.dropDuplicatesWithinWatermark(keys).drop("_arrival")
 
 
 def batch_column(seconds: int) -> F.Column:
