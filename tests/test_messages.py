@@ -205,3 +205,40 @@ def test_text_publish_bytes(spark, medium):
     lines = {r["line_id"]: r["line"] for r in pq.read_table(os.path.join(medium, "rule_log.parquet")).to_pylist()}
     assert len(rows) == len(lines)
     assert all(bytes(r.value) == lines[r.line_id].encode("utf-8") and r.key is None for r in rows)
+
+
+def test_json_decoding_is_strict(spark):
+    """Made-up payloads with wrong types, text behind the object and repeated keys."""
+    from webtide.operators.payloads import decode_json
+
+    none = (None,) * 6
+    cases = {
+        '{"host":"a","path":"/","status":200,"visitor":7,"ms":1.5,"ref":null}': (True, "a", "/", 200, 7, 1.5, None),
+        '{"host":123,"status":"OK","visitor":1.0,"ms":"NaN"}': (True, *none),
+        '{"status":99999999999,"visitor":99999999999,"ms":3}': (True, None, None, None, 99999999999, 3.0, None),
+        '{"host":"a","host":"b"}': (True, "b", *none[1:]),
+        '{"host":{"x":1},"path":["y"],"ref":true}': (True, *none),
+        "{}": (True, *none),
+        '{"host":"a"}{"host":"b"}': (False, *none),
+        '{"host":"a"},{"host":"b"}': (False, *none),
+        '{"host":"a"} xyz': (False, *none),
+        '{"host":"a"}] x': (False, *none),
+        '{"host":"a"}} x': (False, *none),
+        "{'host':'a'}": (False, *none),
+        '{"ms":NaN}': (False, *none),
+        '[{"host":"a"}]': (False, *none),
+        "null": (False, *none),
+        "": (False, *none),
+    }
+    df = spark.createDataFrame([(k, bytearray(k.encode())) for k in cases], "k string, v binary")
+    got = {r.k: tuple(r)[1:] for r in df.select("k", *decode_json("v")).collect()}
+    assert got == cases
+
+
+def test_second_publish_has_offsets_of_its_own(spark, tmp_path):
+    from webtide.sources.topics import write_topic
+
+    rows = spark.createDataFrame([(None, bytearray(b"x")), (None, bytearray(b"y"))], "key binary, value binary")
+    for _ in range(2):
+        write_topic(rows, str(tmp_path / "topic"), "t")
+    assert spark.read.parquet(str(tmp_path / "topic")).select("partition", "offset").distinct().count() == 4

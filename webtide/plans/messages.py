@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from webtide.functions.text import utf8_text
-from webtide.operators.payloads import BEACON_SCHEMA, decode_json, json_object_ok, tokens
+from webtide.operators.payloads import BEACON_SCHEMA, decode_json, tokens
 from webtide.session import fresh_dir, ship_package
 from webtide.sources import avro
 from webtide.sources.files import read_avro, write_avro, write_text_lines
@@ -22,8 +22,6 @@ from webtide.sources.topics import distinct_records, read_topic, write_topic
 WORDS = "wordlines"
 BEACONS = "beacons-json"
 MEMBERS = "members-avro"
-# Largest driver-side row list turned into a table by ``rows_to_table``.
-LOCAL_ROW_LIMIT = 1_000_000
 
 
 def _records(spark, tables, topic, **kw) -> DataFrame:
@@ -60,26 +58,16 @@ def json_payload_decode(spark, tables):
 def json_scan_drop_malformed(spark, tables):
     """Write beacon payloads as JSON Lines, then read them with the beacon schema.
 
-    Lines that are not one JSON object are dropped.  Spark's own DROPMALFORMED
-    mode also drops lines whose only fault is a wrongly typed field, so the
-    lines are read permissively and only syntactically broken ones are removed;
-    a wrongly typed field becomes null.
+    Lines that are not one JSON object are dropped; a wrongly typed field becomes
+    null.  Spark's own DROPMALFORMED mode would drop the whole line for such a
+    field and keep lines with text behind the object, so lines are decoded here.
     """
     out = fresh_dir(spark, "beacon-lines")
     recs = _records(spark, tables, BEACONS).where(F.col("value").isNotNull())
     write_text_lines(recs.select(F.col("value").cast("string").alias("value")), out)
-    schema = T.StructType([*BEACON_SCHEMA.fields, T.StructField("_corrupt", T.StringType())])
-    # Spark refuses a scan whose only needed column is the corrupt-record
-    # column (as a row count would be), so the parsed lines are cached first.
-    read = (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .json(out)
-        .persist()
-    )
-    kept = read.where(F.col("_corrupt").isNull() | json_object_ok(F.col("_corrupt")))
-    return kept.select(*BEACON_SCHEMA.fieldNames())
+    lines = spark.read.option("lineSep", "\n").text(out)
+    decoded = lines.select(*decode_json(F.col("value").cast("binary"), BEACON_SCHEMA))
+    return decoded.where("ok").drop("ok")
 
 
 def avro_consume(spark, tables, mode: str = "PERMISSIVE"):
@@ -150,13 +138,9 @@ def avro_file_roundtrip(spark, tables):
 def rows_to_table(spark, tables):
     """Turn driver-side (token, n) pairs into a typed table.
 
-    The pairs here are the seed totals, a reference table that stays small;
-    the row count is checked before anything is brought to the driver.
+    The pairs here are the seed totals, a reference table that stays small.
     """
-    seeds = read_table(spark, tables, "initial_counts")
-    if seeds.limit(LOCAL_ROW_LIMIT + 1).count() > LOCAL_ROW_LIMIT:
-        raise ValueError("too many rows for a driver-side table")
-    pairs = [(r.token, r.n) for r in seeds.collect()]
+    pairs = [(r.token, r.n) for r in read_table(spark, tables, "initial_counts").toLocalIterator()]
     schema = T.StructType([T.StructField("token", T.StringType(), False), T.StructField("n", T.LongType())])
     return spark.createDataFrame(pairs, schema)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,17 +109,23 @@ def write_topic(
     With Kafka options the rows go to the broker (the write returns after the
     producer flushed).  Otherwise they are appended to the file-backed topic
     folder ``target``; partition is the writing task and offsets rise within it
-    (with gaps, as broker offsets may have).
+    (with gaps, as broker offsets may have), starting above those of earlier
+    publishes.  A file-backed topic takes one publisher at a time.
     """
     records = df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
     if kafka_options:
         records.withColumn("topic", F.lit(topic)).write.format("kafka").options(**kafka_options).save()
         return
+    try:
+        earlier = df.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(target).where(F.col("topic") == topic)
+        start = (earlier.agg(F.max("offset")).first()[0] or 0) + 1
+    except AnalysisException:  # the first publish makes the folder
+        start = 0
     (
         records.select(
             F.lit(topic).alias("topic"),
             F.spark_partition_id().alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (F.monotonically_increasing_id() + start).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             "key",
             "value",
