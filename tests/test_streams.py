@@ -245,3 +245,43 @@ def test_old_records_in_a_later_file_are_counted(spark, tmp_path):
         spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "messages.parquet"))
     counts = stream_word_count(spark, f"file://{tmp_path}", max_files_per_trigger=1)
     assert sum(r.n for r in counts.collect()) == 5
+
+
+def _later_first(spark, folder, table, rows, schema):
+    """Write one file per row in the given order, which is the order of reading."""
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(folder / f"{table}.parquet"))
+
+
+def test_threshold_batch_does_not_depend_on_file_order(spark, tmp_path):
+    """A newer file that crosses the threshold is read before the older one that crossed first."""
+    import datetime as dt
+
+    from webtide.sources.tables import MESSAGE_SCHEMA
+
+    at = lambda minute: dt.datetime(2026, 3, 9, 1, minute)
+    _later_first(spark, tmp_path, "messages", [
+        ("wordlines", 0, 3, at(30), None, b"new new"), ("wordlines", 0, 1, at(3), None, b"old old"),
+    ], MESSAGE_SCHEMA)
+    spark.createDataFrame([("seed", 1)], streams.SEED_SCHEMA).write.parquet(str(tmp_path / "initial_counts.parquet"))
+    got = streams.stream_stop_on_threshold(spark, str(tmp_path), threshold=2, max_files_per_trigger=1)
+    assert {tuple(r) for r in got.collect()} == {("old", 2, at(3)), ("seed", 1, at(3))}
+
+
+def test_alert_time_does_not_depend_on_file_order(spark, tmp_path, monkeypatch):
+    """The alert belongs to the T-th blocked visit by time, though later visits are read first."""
+    import datetime as dt
+
+    at = lambda minute: dt.datetime(2026, 3, 9, 1, minute)
+    visits = spark.createDataFrame(
+        [(i, at(m), "h", ["bad"]) for i, m in enumerate((50, 40, 10, 20))], "hit_id long, received_at timestamp, host string, segs array<string>"
+    )
+    for i in range(4):
+        visits.where(F.col("hit_id") == i).coalesce(1).write.mode("append").parquet(str(tmp_path / "visits"))
+    stream = spark.readStream.schema(visits.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "visits"))
+    monkeypatch.setattr(streams, "_hit_visits_stream", lambda *_: stream)
+    monkeypatch.setattr(streams, "read_table", lambda *_: None)
+    monkeypatch.setattr(streams.bl, "blocklist_entries", lambda _: None)
+    monkeypatch.setattr(streams.bl, "blocked_segs", lambda _: spark.createDataFrame([(["bad"],)], "segs array<string>"))
+    got = streams.stream_blocklist_alerts(spark, str(tmp_path), threshold=2).collect()
+    assert [tuple(r) for r in got] == [("h", 4, at(10), True, at(20))]

@@ -10,7 +10,7 @@ stream wrote.  Passing the same ``out`` again resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -36,6 +36,7 @@ from webtide.streaming.core import (
     use_rocksdb_state,
 )
 from webtide.streaming.counts import (
+    batch_column,
     dedupe_records,
     drop_repeats,
     record_counts_per_batch,
@@ -98,22 +99,13 @@ def stream_record_count(spark, tables, seconds: int = RECORD_BATCH_SECONDS, out:
 
 
 def stream_stop_on_batch_count(spark, tables, threshold: int = DEFAULT_THRESHOLD, out: str | None = None):
-    """Per-batch record counts up to and including the first batch where one count reaches
-    ``threshold``; the query is stopped after the micro-batch that found it."""
-    _start(spark)
-    out = out or fresh_dir(spark, "record-count-stop")
-    stop = StopSignal()
-    changes = f"{out}/changes"
+    """Per-batch record counts up to and including the first batch where one count reaches ``threshold``.
 
-    def check(_batch, batch_id):
-        current = latest_rows(read_changelog(spark, changes), ["batch_start", "topic", "key", "value"])
-        if not current.where(F.col("n") >= threshold).limit(1).isEmpty():
-            stop.fire(batch_id)
-
-    counts = record_counts_per_batch(_records(spark, tables), RECORD_BATCH_SECONDS)
-    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes, check))
-    run_available(writer, f"{out}/checkpoint", stop)
-    current = latest_rows(read_changelog(spark, changes), ["batch_start", "topic", "key", "value"])
+    Records may arrive in any order, so an older batch can still cross after a
+    newer one did.  The query therefore stops once the available input is read,
+    and only then is the first crossing batch settled.
+    """
+    current = stream_record_count(spark, tables, out=out or fresh_dir(spark, "record-count-stop"))
     first = current.where(F.col("n") >= threshold).agg(F.min("batch_start")).first()[0]
     return current if first is None else current.where(F.col("batch_start") <= F.lit(first))
 
@@ -152,18 +144,21 @@ def stream_checkpoint_restart(spark, tables, out: str | None = None, runs: int =
     return _running_count(spark, tables, out, max_files=max_files_per_trigger, runs=runs)
 
 
+def first_batch_reaching(window_counts: DataFrame, key: str, threshold: int, start: Column):
+    """Start of the first event-time batch after which some ``key``'s total, begun at ``start``, reaches ``threshold``."""
+    upto = Window.partitionBy(key).orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
+    totals = window_counts.withColumn("_total", F.sum("n").over(upto) + start)
+    return totals.where(F.col("_total") >= threshold).agg(F.min("batch_start")).first()[0]
+
+
 def crossing_batch(window_counts: DataFrame, seeds: DataFrame, threshold: int):
     """Start of the first event-time batch after which some running total (seed plus
     counts of batches so far) reaches ``threshold``, or None.  Seeds alone count
     from the first batch on."""
-    seeded = window_counts.join(seeds.withColumnRenamed("n", "_seed"), "token", "left")
-    upto = Window.partitionBy("token").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
-    cum = seeded.withColumn("_cum", F.sum("n").over(upto) + F.coalesce("_seed", F.lit(0)))
-    crossed = cum.where(F.col("_cum") >= threshold).agg(F.min("batch_start")).first()[0]
     if not seeds.where(F.col("n") >= threshold).limit(1).isEmpty():
-        first = window_counts.agg(F.min("batch_start")).first()[0]
-        crossed = first if crossed is None or (first is not None and first < crossed) else crossed
-    return crossed
+        return window_counts.agg(F.min("batch_start")).first()[0]
+    seeded = window_counts.join(seeds.withColumnRenamed("n", "_seed"), "token", "left")
+    return first_batch_reaching(seeded, "token", threshold, F.coalesce("_seed", F.lit(0)))
 
 
 def totals_as_of(window_counts: DataFrame, seeds: DataFrame, stop_at) -> DataFrame:
@@ -180,23 +175,19 @@ def totals_as_of(window_counts: DataFrame, seeds: DataFrame, stop_at) -> DataFra
 def stream_stop_on_threshold(
     spark, tables, threshold: int = DEFAULT_THRESHOLD, out: str | None = None, max_files_per_trigger: int | None = None
 ):
-    """Running token totals, stopped after the first batch in which one reaches ``threshold``."""
+    """Running token totals as of the first batch in which one reaches ``threshold``.
+
+    Like ``stream_stop_on_batch_count``, the query stops when the available input
+    is read, so the result does not depend on the order in which records arrive.
+    """
     _start(spark)
     out = out or fresh_dir(spark, "running-count-stop")
     seeds = broadcast_if_small(read_table(spark, tables, "initial_counts", SEED_SCHEMA))
-    stop = StopSignal()
-    changes = f"{out}/changes"
-
-    def check(_batch, batch_id):
-        current = latest_rows(read_changelog(spark, changes), ["batch_start", "token"])
-        if crossing_batch(current, seeds, threshold) is not None:
-            stop.fire(batch_id)
-
     recs = _records(spark, tables, WORDS, max_files_per_trigger).where(F.col("value").isNotNull())
     counts = token_counts_per_batch(recs, WORD_BATCH_SECONDS)
-    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes, check))
-    run_available(writer, f"{out}/checkpoint", stop)
-    current = latest_rows(read_changelog(spark, changes), ["batch_start", "token"]).persist()
+    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes"))
+    run_available(writer, f"{out}/checkpoint")
+    current = latest_rows(read_changelog(spark, f"{out}/changes"), ["batch_start", "token"])
     return totals_as_of(current, seeds, crossing_batch(current, seeds, threshold))
 
 
@@ -274,31 +265,28 @@ def stream_json_beacon_counts(spark, tables, out: str | None = None):
     return latest_rows(read_changelog(spark, f"{out}/changes"), ["host", "status"])
 
 
-def avro_stream_running_count(spark, tables, threshold: int = DEFAULT_THRESHOLD, out: str | None = None):
+def avro_stream_running_count(
+    spark, tables, threshold: int = DEFAULT_THRESHOLD, out: str | None = None, seconds: int = RECORD_BATCH_SECONDS
+):
     """Running record counts per decoded member name (undecodable under a null name).
 
-    The query stops after the first micro-batch in which a count reaches
-    ``threshold`` and reports the counts as of that batch.
+    Only records up to the end of the first event-time batch of ``seconds`` count
+    in which a total reaches ``threshold``; all of them if none does.
     """
     _start(spark)
     out = out or fresh_dir(spark, "member-counts")
-    stop = StopSignal()
-    changes = f"{out}/changes"
-
-    def check(batch, batch_id):
-        if not batch.where(F.col("n") >= threshold).limit(1).isEmpty():
-            stop.fire(batch_id)
-
     named = _members(spark, tables).where(F.col("value").isNotNull())
-    counts = named.select(F.when(F.col("ok"), F.col("name")).alias("name")).groupBy("name").agg(
-        F.count(F.lit(1)).alias("n")
+    counts = (
+        named.select(batch_column(seconds).alias("w"), F.when(F.col("ok"), F.col("name")).alias("name"))
+        .groupBy("w", "name").agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("w.start").alias("batch_start"), "name", "n")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(changes, check))
-    run_available(writer, f"{out}/checkpoint", stop)
-    log = read_changelog(spark, changes)
-    if stop.batch_id is not None:
-        log = log.where(F.col("batch_id") <= stop.batch_id)
-    return latest_rows(log, ["name"])
+    writer = counts.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes"))
+    run_available(writer, f"{out}/checkpoint")
+    current = latest_rows(read_changelog(spark, f"{out}/changes"), ["batch_start", "name"])
+    last = first_batch_reaching(current, "name", threshold, F.lit(0))
+    counted = current if last is None else current.where(F.col("batch_start") <= F.lit(last))
+    return counted.groupBy("name").agg(F.sum("n").alias("n"))
 
 
 # ------------------------------------------------------------ hits as a stream
@@ -338,51 +326,47 @@ def stream_blocklist_alerts(spark, tables, threshold: int = BLOCKLIST_ALERT_THRE
 
     Each micro-batch joins its visits to the static blocklist (broadcast after a
     size check), then merges its per-site figures with the state written by
-    earlier batches.  A batch replayed after a failure reads only earlier
-    batches' state and overwrites its own output, so replays change nothing.
+    earlier batches.  The state holds the ``threshold`` earliest blocked visits of
+    a site, so the visit that raised the alert is right in whatever order hits are
+    read.  A batch replayed after a failure reads only earlier batches' state and
+    overwrites its own output, so replays change nothing.
     """
     out = out or fresh_dir(spark, "blocklist-alerts")
     blocked_paths = broadcast_if_small(bl.blocked_segs(bl.blocklist_entries(read_table(spark, tables, "blocklist"))))
     changes = f"{out}/changes"
-    state_schema = "host string, n_blocked bigint, first_blocked_at timestamp, alert_at timestamp, batch_id int"
+    state_schema = (
+        "host string, n_blocked bigint, earliest array<struct<received_at: timestamp, hit_id: bigint>>, batch_id int"
+    )
+    in_order = Window.partitionBy("host").orderBy("received_at", "hit_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        hit = batch.join(blocked_paths.select("segs"), "segs")
         try:
             earlier = read_changelog(spark, changes, state_schema).where(F.col("batch_id") < batch_id)
             prev = latest_rows(earlier, ["host"])
         except AnalysisException:  # no earlier batch has written state
             prev = spark.createDataFrame([], state_schema).drop("batch_id")
-        prev = prev.select(
-            "host", F.col("n_blocked").alias("_prev_n"), F.col("first_blocked_at").alias("_prev_first"),
-            F.col("alert_at").alias("_prev_alert"),
-        )
-        ranked = hit.join(prev, "host", "left").withColumn(
-            "_rank",
-            F.row_number().over(Window.partitionBy("host").orderBy("received_at", "hit_id"))
-            + F.coalesce("_prev_n", F.lit(0)),
-        )
-        new = ranked.groupBy("host").agg(
-            F.max(F.coalesce("_prev_n", F.lit(0))).alias("_prev_n"),
-            F.count(F.lit(1)).alias("_n"),
-            F.min("received_at").alias("_first"),
-            F.min("_prev_first").alias("_prev_first"),
-            F.min("_prev_alert").alias("_prev_alert"),
-            F.min(F.when(F.col("_rank") == threshold, F.col("received_at"))).alias("_alert"),
-        )
-        state = new.select(
-            "host",
-            (F.col("_prev_n") + F.col("_n")).alias("n_blocked"),
-            F.least("_first", "_prev_first").alias("first_blocked_at"),
-            F.coalesce("_prev_alert", "_alert").alias("alert_at"),
-        )
-        state.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        prev = prev.select("host", F.col("n_blocked").alias("_n"), F.col("earliest").alias("_earliest"))
+        hit = batch.join(blocked_paths.select("segs"), "segs").select("host", "received_at", "hit_id").persist()
+        try:
+            first = hit.withColumn("_r", F.row_number().over(in_order)).where(F.col("_r") <= threshold)
+            new = hit.groupBy("host").agg(F.count(F.lit(1)).alias("n")).join(
+                first.groupBy("host").agg(F.collect_list(F.struct("received_at", "hit_id")).alias("new")), "host"
+            )
+            both = F.when(F.col("_earliest").isNull(), F.col("new")).otherwise(F.concat("_earliest", "new"))
+            new.join(prev, "host", "left").select(
+                "host",
+                (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n_blocked"),
+                F.slice(F.array_sort(both), 1, threshold).alias("earliest"),
+            ).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        finally:
+            hit.unpersist()
 
     writer = _hit_visits_stream(spark, tables).writeStream.foreachBatch(merge)
     run_available(writer, f"{out}/checkpoint")
     final = latest_rows(read_changelog(spark, changes, state_schema), ["host"])
     return final.select(
-        "host", "n_blocked", "first_blocked_at", (F.col("n_blocked") >= threshold).alias("alert"), "alert_at"
+        "host", "n_blocked", F.col("earliest")[0]["received_at"].alias("first_blocked_at"),
+        (F.col("n_blocked") >= threshold).alias("alert"), F.get("earliest", F.lit(threshold - 1))["received_at"].alias("alert_at"),
     )
 
 
