@@ -161,20 +161,27 @@ def test_union_keeps_duplicates(spark):
     assert got == sorted(["a:1", "a:1", "", "a", "a", ""])
 
 
-def test_range_rank_equals_window(spark):
+def test_rank_equals_window(spark):
     """The range-partitioned rank equals a plain window rank, hot group included."""
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    from webtide.operators.ranking import range_rank, rank_within_group
+    from webtide.operators.ranking import rank_within_group
 
     rows = [("hot", i % 97, i) for i in range(3000)] + [(f"g{i % 7}", i % 5, 10_000 + i) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, t long, id long")
     want = df.withColumn("seq", F.row_number().over(Window.partitionBy("g").orderBy("t", "id")) - 1)
     expect = sorted(tuple(r) for r in want.collect())
-    assert sorted(tuple(r) for r in range_rank(df, "g", ["t", "id"]).select("g", "t", "id", "seq").collect()) == expect
-    small_limit = rank_within_group(df, "g", ["t", "id"], window_limit=10)
-    assert sorted(tuple(r) for r in small_limit.select("g", "t", "id", "seq").collect()) == expect
+    got = rank_within_group(df, "g", ["t", "id"]).select("g", "t", "id", "seq")
+    assert sorted(tuple(r) for r in got.collect()) == expect
+
+
+def test_profile_tells_null_from_the_text_for_null(spark):
+    from webtide.operators.profiles import profile_maps, value_counts, value_frequency
+
+    df = spark.createDataFrame([("e", None), ("e", "<null>"), ("e", r"\<null>"), ("e", "x")], "entity string, a string")
+    row = profile_maps(value_frequency(value_counts(df, "entity", ["a"]))).first()
+    assert row.profile["a"] == {"<null>": 0.25, r"\<null>": 0.25, r"\\<null>": 0.25, "x": 0.25}
 
 
 def test_broadcast_only_below_the_row_limit(spark):

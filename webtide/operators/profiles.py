@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NULL_KEY = "<null>"  # map keys cannot be null; a null value is filed under this key
+# Map keys cannot be null, so a null value is filed under this key.  A value with
+# that very text gets a backslash in front (and one more if it has some already).
+NULL_KEY = "<null>"
 
 
 def half_up_4(n: Column, total: Column) -> Column:
@@ -39,9 +41,10 @@ def value_frequency(counts: DataFrame) -> DataFrame:
 
 def profile_maps(freq: DataFrame) -> DataFrame:
     """Per entity: attr -> (value -> freq), nulls filed under ``NULL_KEY``."""
+    text = F.regexp_replace("value", rf"\A(\\*{NULL_KEY})\z", r"\\$1")
     per_attr = freq.groupBy("entity", "attr").agg(
         F.map_from_entries(
-            F.collect_list(F.struct(F.coalesce("value", F.lit(NULL_KEY)), "freq"))
+            F.collect_list(F.struct(F.coalesce(text, F.lit(NULL_KEY)), "freq"))
         ).alias("dist")
     )
     return per_attr.groupBy("entity").agg(

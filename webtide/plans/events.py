@@ -155,11 +155,15 @@ def genetic_tuning(spark, tables, population: int = 8, generations: int = 4, see
     )
 
 
-def tuning_history(spark, tables, out: str | None = None):
-    """Best trial of each generation, read from the trials table a search wrote."""
-    out = out or fresh_dir(spark, "tuning")
-    _search(spark, tables, f"{out}/trials")
-    return tuning.best_per_generation(spark.read.parquet(f"{out}/trials"))
+def tuning_history(spark, tables, trials: str | None = None):
+    """Best trial of each generation, read from the table ``trials`` that a search wrote.
+
+    Without one, a search with default settings writes it first.
+    """
+    if trials is None:
+        trials = f"{fresh_dir(spark, 'tuning')}/trials"
+        _search(spark, tables, trials)
+    return tuning.best_per_generation(spark.read.schema(tuning.TRIALS_SCHEMA).parquet(trials))
 
 
 def event_classifier_job(spark, tables, out: str | None = None, population: int = 8, generations: int = 3):
