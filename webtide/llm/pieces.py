@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtide.llm.words import mix, span_sums, text_blocks
+from webtide.llm.words import BLOCK_BYTES, mix, span_sums, text_blocks
 from webtide.session import ship_package
 
 SPACE = "▁"  # stands for a space in vocabularies
@@ -223,7 +223,7 @@ def _others(lattice: Lattice, words: np.ndarray, places: np.ndarray, score: floa
 
 def segment(texts: pa.Array, finder: _Finder, n: int = N_BEST):
     """(ids, log_score, others) of every text, see ``encode_texts``."""
-    for _, _, data, offsets in text_blocks(texts, 4 << 20):
+    for _, _, data, offsets in text_blocks(texts, BLOCK_BYTES):
         # Every text gets a space in front, so that its first word is like any other.
         some = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][some], 32)
@@ -295,9 +295,13 @@ def decode_ids(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     known = dict(enumerate(pieces.texts))
     encoded = encoded.drop("text")
 
+    def text_of(ids: pa.ListScalar) -> str | None:
+        return b"".join([known.get(i, b"") for i in ids.values.to_pylist()])[1:].decode("utf-8", "replace") if ids.is_valid else None
+
     def run(batches):
         for b in batches:
-            texts = [None if ids is None else b"".join([known.get(i, b"") for i in ids])[1:].decode("utf-8", "replace") for ids in b.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], [*b.schema.names, "text"])
+            # One text at a time: the ids of a whole batch as Python numbers would take many times its size.
+            texts = pa.array(map(text_of, b.column("ids")), pa.string())
+            yield pa.RecordBatch.from_arrays([*b.columns, texts], [*b.schema.names, "text"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields]).add("text", StringType()))
