@@ -78,6 +78,14 @@ def span_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray
     return lambda starts, ends: (total[ends] - total[starts]) * inverse[starts]
 
 
+def span_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function giving a hash for each range of 64-bit values that depends on the values alone, not their place."""
+    power, inverse = _powers(1 << max(20, len(values).bit_length()))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[: len(values)], out=total[1:])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts])
+
+
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
     """Hash every word ``[^\\x20\\x09-\\x0D]+`` of a block.
 
