@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import numpy as np
@@ -121,6 +122,12 @@ def test_decision_grid_shape(spark, small):
     assert grid.where(~F.col("predicted").isin(0, 1)).count() == 0
 
 
+def test_searches_have_the_whole_budget_by_default():
+    for search in (events.genetic_tuning, events.event_classifier_job, tuning.genetic_search):
+        options = inspect.signature(search).parameters
+        assert (options["population"].default, options["generations"].default) == (1000, 100)
+
+
 def test_tuning_repeats_and_improves(spark, small, tmp_path):
     a = events.genetic_tuning(spark, small, population=4, generations=3, out=str(tmp_path / "a"))
     b = events.genetic_tuning(spark, small, population=4, generations=3, out=str(tmp_path / "b"))

@@ -146,7 +146,9 @@ def _search(spark, tables, trials: str, **kw) -> tuning.SearchResult:
     return tuning.genetic_search(_split(rows, "train"), _split(rows, "test"), trials, **kw)
 
 
-def genetic_tuning(spark, tables, population: int = 8, generations: int = 4, seed: int = 2024, out: str | None = None):
+def genetic_tuning(
+    spark, tables, population: int = tuning.POPULATION, generations: int = tuning.GENERATIONS, seed: int = 2024, out: str | None = None
+):
     """Best candidate so far per generation; every trial is written to a trials table."""
     out = out or fresh_dir(spark, "tuning")
     result = _search(spark, tables, f"{out}/trials", population=population, generations=generations, seed=seed)
@@ -166,7 +168,9 @@ def tuning_history(spark, tables, trials: str | None = None):
     return tuning.best_per_generation(spark.read.schema(tuning.TRIALS_SCHEMA).parquet(trials))
 
 
-def event_classifier_job(spark, tables, out: str | None = None, population: int = 8, generations: int = 3):
+def event_classifier_job(
+    spark, tables, out: str | None = None, population: int = tuning.POPULATION, generations: int = tuning.GENERATIONS
+):
     """Whole model job: features, kernel PCA, tuned regression, neighbour vote, soft vote.
 
     Writes the kernel PCA projection, the trials, the fitted regression, the
