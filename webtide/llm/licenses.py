@@ -4,7 +4,7 @@ The hashes of all neighbouring word pairs of all texts are joined to the pairs o
 a few license templates.  A match at word p of a text and word q of a template
 votes for the diagonal p - q, the place where the template would start.  Votes on
 neighbouring diagonals belong to one notice in which words were added or left
-out; a notice counts if enough of the template was seen.  All of it is DataFrame
+out; a notice counts if enough different word pairs of the template were seen.  All of it is DataFrame
 functions; only the templates below are broadcast.
 """
 
@@ -81,7 +81,7 @@ def license_spans(docs: DataFrame) -> DataFrame:
     )
     diagonals = votes.groupBy("row", "template", "start").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
-        F.first("phrase").alias("phrase"), F.first("pairs").alias("pairs"), F.count("*").alias("votes"),
+        F.first("phrase").alias("phrase"), F.first("pairs").alias("pairs"), F.collect_set("q").alias("places"),
         F.min("q").alias("low"), F.max("q").alias("high"),
     )
     # A phrase must be whole on its own diagonal; only notices are merged.
@@ -96,7 +96,7 @@ def license_spans(docs: DataFrame) -> DataFrame:
             F.first("phrase").alias("phrase"),
             F.min(F.col("start") + F.col("low")).cast("long").alias("first_word"),
             F.max(F.col("start") + F.col("high") + 1).cast("long").alias("last_word"),
-            F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("seen"),
+            (F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.first("pairs")).alias("seen"),
         )
     )
     return spans.where(F.col("template").isNull() | (F.col("seen") >= F.when(F.col("phrase"), 1.0).otherwise(SEEN))).select(
