@@ -10,14 +10,14 @@ that turns the corpus into that mixture.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtide.llm.tables import stored
+from webtide.session import broadcast_if_small
 
 TRAITS = ("source", "lang", "topic")
-MOST_VALUES = 300  # values of a trait with a weight of their own; rarer ones share one
-OTHER = "(other)"
 
 # Topics by what a text mentions, first match first; the rest is prose.
 TOPICS = {
@@ -34,20 +34,21 @@ def topic_of(text: Column) -> Column:
     return topic
 
 
-def rake(sums: np.ndarray, targets: list[np.ndarray], rounds: int = 500, tolerance: float = 1e-9) -> np.ndarray:
-    """Scale ``sums`` until its share along each axis is that axis's target.
+def rake(sums: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], rounds: int = 500, tolerance: float = 1e-9) -> np.ndarray:
+    """Scale ``sums`` until the share of every value of every trait is its target.
 
-    Targets of values without tokens are left out and the others scaled up.
+    ``sums`` has one number per combination that occurs, and ``codes`` the number
+    of its value for each trait.  Targets of values without tokens are left out and
+    the others scaled up.
     """
     mixed = sums / max(sums.sum(), 1e-300)
     for _ in range(rounds):
         before = mixed
-        for axis, target in enumerate(targets):
-            rest = tuple(i for i in range(sums.ndim) if i != axis)
-            now = mixed.sum(axis=rest)
+        for code, target in zip(codes, targets):
+            now = np.bincount(code, mixed, len(target))
             goal = np.where(now > 0, target, 0)
             factor = np.divide(goal / max(goal.sum(), 1e-300), now, out=np.zeros_like(now), where=now > 0)
-            mixed = mixed * np.expand_dims(factor, rest)
+            mixed = mixed * factor[code]
         if np.abs(mixed - before).max() < tolerance:
             break
     return mixed
@@ -77,8 +78,7 @@ def mix_documents(
     ``targets`` gives shares by trait (source, lang, topic) and value; values left
     out, and traits without targets, aim at their share in the corpus raised to
     the power ``temper``, which lifts small ones.  ``keep`` is the share of all
-    tokens to keep.  The ``MOST_VALUES`` largest values of a trait have targets of
-    their own, the others a joint one; null is a value like any other.
+    tokens to keep.  Null is a value like any other.
 
     Returns one row per row of ``docs``: doc_id, text_key (a hash of the text),
     source, lang, topic, n_tokens, probability and kept.  The draw is a hash of
@@ -92,36 +92,29 @@ def mix_documents(
         ),
         "token-counts",
     )
-    values, goals = [], []
-    for trait in TRAITS:
-        largest = counted.groupBy(trait).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), trait).limit(MOST_VALUES).collect()
-        values.append([r[trait] for r in largest])
-    named = {t: F.when(F.col(t).isNull() | F.col(t).isin([v for v in vs if v is not None]), F.col(t)).otherwise(F.lit(OTHER)) for t, vs in zip(TRAITS, values)}
-    cells = counted.select("n_tokens", *[c.alias(t) for t, c in named.items()]).groupBy(*TRAITS).agg(F.sum("n_tokens").alias("n")).collect()
-    if not cells:
+    cells = counted.groupBy(*TRAITS).agg(F.sum("n_tokens").alias("n")).orderBy(*TRAITS).toArrow()
+    if not len(cells):
         return counted.withColumns({"probability": F.lit(1.0), "kept": F.lit(True)})
-    levels = [sorted({c[t] for c in cells}, key=lambda v: (v is None, v)) for t in TRAITS]
-    at = [{v: i for i, v in enumerate(level)} for level in levels]
-    sums = np.zeros([len(level) for level in levels])
-    for c in cells:
-        sums[tuple(at[i][c[t]] for i, t in enumerate(TRAITS))] = c.n
-    for axis, t in enumerate(TRAITS):
-        share = sums.sum(axis=tuple(i for i in range(3) if i != axis)) / max(sums.sum(), 1)
+    sums = cells["n"].to_numpy().astype(float)
+    codes, goals = [], []
+    for t in TRAITS:
+        coded = cells[t].combine_chunks().dictionary_encode(null_encoding="encode")
+        code, values = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        share = np.bincount(code, sums, len(values)) / max(sums.sum(), 1)
         goal, given = share**temper * (share > 0), (targets or {}).get(t, {})
         goal /= max(goal.sum(), 1e-300)
-        fixed = np.array([v in given for v in levels[axis]])
+        fixed = np.array([v in given for v in values])
         goal[~fixed] *= max(0.0, 1 - sum(given.values())) / max(goal[~fixed].sum(), 1e-300)
-        goal[fixed] = [given[v] for v in levels[axis] if v in given]
+        goal[fixed] = [given[v] for v in values if v in given]
+        codes.append(code)
         goals.append(goal)
-    chance = draw_probabilities(sums, rake(sums, goals), keep)
-    # One row per combination that occurs, of at most MOST_VALUES + 2 values a trait.
+    chance = draw_probabilities(sums, rake(sums, codes, goals), keep)
     table = docs.sparkSession.createDataFrame(
-        [(c.source, c.lang, c.topic, float(chance[tuple(at[i][c[t]] for i, t in enumerate(TRAITS))])) for c in cells],
-        "_source string, _lang string, _topic string, probability double",
+        pa.table({**{f"_{t}": cells[t] for t in TRAITS}, "probability": chance}), "_source string, _lang string, _topic string, probability double"
     )
-    same = [named[t].eqNullSafe(F.col(f"_{t}")) for t in TRAITS]
+    same = [F.col(t).eqNullSafe(F.col(f"_{t}")) for t in TRAITS]
     draw = F.pmod(F.xxhash64("doc_id", "text_key", F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
-    return counted.join(F.broadcast(table), same[0] & same[1] & same[2], "left").select(
+    return counted.join(broadcast_if_small(table), same[0] & same[1] & same[2], "left").select(
         *counted.columns, "probability", (draw < F.col("probability")).alias("kept")
     )
 
