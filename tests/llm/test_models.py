@@ -63,3 +63,12 @@ def test_quality_of_held_out_texts(spark):
     assert got[600].score == got[601].score and all(0 <= r.score <= 1 for r in got.values())
     neutral = quality_model.score_quality(docs, quality_model.fit_quality(docs, labels.limit(0)))
     assert {r.score for r in neutral.collect()} == {0.5}
+
+
+def test_rare_languages_are_learned(spark):
+    # Texts and language names are made up for this test.
+    rows = [(i, f"word{i // 10} text{i // 10}", f"l{i // 10:03}") for i in range(1100)] + [(1100 + i, "zzz yyy xxx", "rare") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.fit_languages(docs)
+    assert len(model.languages) == 111
+    assert {r.lang_pred for r in languages.predict_languages(docs.where("lang = 'rare'"), model).collect()} == {"rare"}

@@ -36,16 +36,16 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def fit_languages(
-    docs: DataFrame, per_language: int = 500, max_languages: int = 100, landmarks: int = 256, ridge: float = 1e-3
+    docs: DataFrame, per_language: int = 500, landmarks: int = 256, ridge: float = 1e-3
 ) -> LanguageModel:
-    """Fit on at most about ``per_language`` texts of each of the ``max_languages`` most frequent ``lang`` values.
+    """Fit on at most about ``per_language`` texts of each ``lang`` value.
 
     The sample is taken by a hash of doc_id, so it is the same in every run.
     Held-out documents and rows with a null lang, text or doc_id are not used.
     """
     ship_package(docs.sparkSession)
     usable = docs.select("doc_id", "text", "lang").where(~held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull())
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
+    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
@@ -62,7 +62,10 @@ def fit_languages(
     if not languages:
         return LanguageModel([], np.zeros((0, 0), np.float32), np.zeros(0, np.float32))
     scaled = lambda part: (x := unpack([bytes(r.grams) for r in part]).astype(np.float32)) / np.sqrt(np.maximum(x.sum(axis=1, keepdims=True), 1))
-    marks = scaled(rows[:landmarks])
+    # A language without a landmark of its own could hardly be told apart.
+    first = {r.lang: r for r in reversed(rows)}
+    covered = {r.lang for r in rows[:landmarks]}
+    marks = scaled(rows[:landmarks] + [first[lang] for lang in languages if lang not in covered])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     real = values > 1e-6 * values[-1]
     root = vectors[:, real] / np.sqrt(values[real])
