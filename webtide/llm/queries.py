@@ -8,8 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtide.llm import languages, licenses, mixing, near_dups, passages, pieces, quality_model, quality_rules, scoring, vector_dups
-from webtide.sources.tables import read_table
+from webtide.llm import filter_audit, languages, licenses, mixing, near_dups, passages, pieces, quality_model, quality_rules, scoring, search, vector_dups
+from webtide.llm.tables import files_and_bytes
+from webtide.sources.tables import read_table, read_table_stream, table_path
+
+AUDIT_BATCHES = 4  # micro-batches of a filter audit
+BUCKET_BYTES = 4 << 20  # size of the documents for each bucket of its state
 
 
 def quality_rules_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +82,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_model.fit_quality(docs, read_table(spark, folder, "labels"))
     scored = quality_model.score_quality(docs, model)
     return scored.select("doc_id", languages.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, by language."""
+    files, size = files_and_bytes(spark, table_path(folder, "documents"))
+    schema = read_table(spark, folder, "documents").schema
+    docs = read_table_stream(spark, folder, "documents", schema, max_files_per_trigger=-(-files // AUDIT_BATCHES))
+    return filter_audit.audit_filters(docs, read_table(spark, folder, "labels"), buckets=max(64, size // BUCKET_BYTES))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from webtide.session import fresh_dir
 
@@ -17,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and total size of the files of a table."""
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    summary = place.getFileSystem(sc._jsc.hadoopConfiguration()).getContentSummary(place)
+    return summary.getFileCount(), summary.getLength()
