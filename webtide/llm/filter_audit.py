@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtide.session import fresh_dir, ship_package
-from webtide.streaming.core import read_changelog, run_available, use_rocksdb_state
+from webtide.streaming.core import read_changelog, run_available
 
 FILTERS = "ABCDE"
 BLANKS = " \t\n\x0b\f\r"
@@ -82,7 +82,6 @@ def count_failures(docs: DataFrame, labels: DataFrame, out: str, buckets: int) -
     """
     spark = docs.sparkSession
     ship_package(spark)
-    use_rocksdb_state(spark)
     text = F.coalesce("text", F.lit(""))
     split = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"), F.split(F.trim(text, F.lit(BLANKS)), f"[{BLANKS}]+").alias("words"))
     marked = split.select(F.unhex(F.md5("text")).alias("text_key"), "doc_id", "part", failed_filters(F.col("text"), F.col("words")).alias("failed"))

@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtide.llm.words import BLOCK_BYTES, mix, span_sums, text_blocks
+from webtide.llm.words import mix, span_sums, text_blocks
 from webtide.session import ship_package
 
 SPACE = "▁"  # stands for a space in vocabularies
 N_BEST = 4
+BLOCK_BYTES = 1 << 19  # text whose words are solved together; its lattices take a hundred times as much memory
 RARE = 10.0  # how much less likely a raw byte is than the rarest piece
 SLOTS = 20  # bits of the table that rules out most strings that are no piece
 
@@ -113,6 +114,19 @@ class _Finder:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
+class _Joiner:
+    """Puts the bytes of pieces together; ids outside the vocabulary add nothing."""
+
+    def __init__(self, pieces: Pieces):
+        self.data = np.frombuffer(b"".join(pieces.texts), np.uint8)
+        self.sizes = np.array([len(t) for t in pieces.texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def __call__(self, ids: np.ndarray) -> np.ndarray:
+        ids = ids[(ids >= 0) & (ids < len(self.sizes))]
+        return self.data[_ranges(self.starts[ids], self.sizes[ids])]
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions of all ranges, one after another."""
     ends = np.cumsum(sizes)
@@ -222,7 +236,8 @@ def _others(lattice: Lattice, words: np.ndarray, places: np.ndarray, score: floa
 
 
 def segment(texts: pa.Array, finder: _Finder, n: int = N_BEST):
-    """(ids, log_score, others) of every text, see ``encode_texts``."""
+    """(ids, log_score, others, round_trip) of every text, see ``encode_texts``."""
+    join = _Joiner(finder.pieces)
     for _, _, data, offsets in text_blocks(texts, BLOCK_BYTES):
         # Every text gets a space in front, so that its first word is like any other.
         some = np.diff(offsets) > 0
@@ -239,12 +254,13 @@ def segment(texts: pa.Array, finder: _Finder, n: int = N_BEST):
         many = np.diff(lattice.cuts)
         scores = lattice.forward[lattice.last]
         cuts = np.searchsorted(starts, offsets)
-        for a, b in zip(cuts[:-1], cuts[1:]):
+        for a, b, low, high in zip(cuts[:-1], cuts[1:], offsets[:-1], offsets[1:]):
             words = which[a:b]
             size = many[words]
             score = float(scores[words].sum())
             others = _others(lattice, words, np.cumsum(size) - size, score, n) if n > 1 and b > a else []
-            yield lattice.ids[_ranges(lattice.cuts[words], size)].astype(np.int32), score, others
+            ids = lattice.ids[_ranges(lattice.cuts[words], size)].astype(np.int32)
+            yield ids, score, others, np.array_equal(join(ids), data[low:high])
 
 
 OTHERS = pa.list_(pa.struct([("log_score", pa.float64()), ("changes", pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
@@ -254,7 +270,8 @@ def encode_texts(docs: DataFrame, pieces: Pieces, n: int = N_BEST) -> DataFrame:
     """Piece ids of every text, one row per row of ``docs``.
 
     Returns doc_id, text_key (a hash of the text), ids (the best segmentation),
-    log_score (sum of its pieces' scores) and others: the next ``n`` - 1
+    log_score (sum of its pieces' scores), round_trip (whether decoding the ids gives
+    the text back) and others: the next ``n`` - 1
     segmentations, best first, each with its log_score and its changes to ids:
     from position ``at``, ``n`` pieces are replaced by ``ids``.  Characters that
     the vocabulary lacks become raw bytes.  A null text has null ids, an empty one
@@ -268,18 +285,18 @@ def encode_texts(docs: DataFrame, pieces: Pieces, n: int = N_BEST) -> DataFrame:
             texts = b.column("text")
             for low in range(0, len(b), 1000):
                 part = texts[low : low + 1000]
-                ids, scores, others = zip(*segment(part, finder, n))
+                ids, scores, others, same = zip(*segment(part, finder, n))
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 known = part.is_valid().to_numpy(zero_copy_only=False)
                 starts = pa.array(ends, mask=np.append(~known, False))
                 yield pa.RecordBatch.from_arrays(
                     [b.column("doc_id")[low : low + 1000], b.column("text_key")[low : low + 1000],
-                     pa.ListArray.from_arrays(starts, np.concatenate(ids)), pa.array(scores), pa.array(others, OTHERS)],
-                    ["doc_id", "text_key", "ids", "log_score", "others"],
+                     pa.ListArray.from_arrays(starts, np.concatenate(ids)), pa.array(scores), pa.array(same), pa.array(others, OTHERS)],
+                    ["doc_id", "text_key", "ids", "log_score", "round_trip", "others"],
                 )
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        run, "doc_id long, text_key long, ids array<int>, log_score double,"
+        run, "doc_id long, text_key long, ids array<int>, log_score double, round_trip boolean,"
         " others array<struct<log_score: double, changes: array<struct<at: int, n: int, ids: array<int>>>>>",
     )
 
@@ -292,13 +309,11 @@ def decode_ids(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """
     from pyspark.sql.types import StringType, StructType
 
-    known = dict(enumerate(pieces.texts))
     encoded = encoded.drop("text")
 
-    def text_of(ids: pa.ListScalar) -> str | None:
-        return b"".join([known.get(i, b"") for i in ids.values.to_pylist()])[1:].decode("utf-8", "replace") if ids.is_valid else None
-
     def run(batches):
+        join = _Joiner(pieces)
+        text_of = lambda ids: join(ids.values.to_numpy(zero_copy_only=False)).tobytes()[1:].decode("utf-8", "replace") if ids.is_valid else None
         for b in batches:
             # One text at a time: the ids of a whole batch as Python numbers would take many times its size.
             texts = pa.array(map(text_of, b.column("ids")), pa.string())

@@ -63,12 +63,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """Piece ids of every text, the scores of the best segmentations, and whether the ids give the text back."""
-    vocabulary = pieces.load_pieces()
-    decoded = pieces.decode_ids(pieces.encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id", "ids", F.size("ids").alias("n_pieces"), "log_score", "others",
-        (F.xxhash64("text") == F.col("text_key")).alias("round_trip"),
-    )
+    encoded = pieces.encode_texts(docs, pieces.load_pieces())
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "log_score", "others", "round_trip")
 
 
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:

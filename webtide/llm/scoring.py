@@ -23,7 +23,7 @@ from webtide.session import ship_package
 
 ORDER = 3
 BACKOFF = 0.4
-CHUNK_BYTES = 4 << 20  # text of a chunk; a longer text is a chunk of its own
+CHUNK_BYTES = 2 << 20  # text of a chunk; a longer text is a chunk of its own
 PARTITION_WORDS = 1_000_000  # words of the corpus for each part of the count tables
 
 
@@ -79,7 +79,7 @@ def _totals(chunks: DataFrame, parts: int) -> DataFrame:
 
     def send(batches):
         for b in batches:
-            for r in b.to_pylist():
+            for r in (b.slice(i, 1).to_pylist()[0] for i in range(len(b))):
                 _, grams, _ = _grams(r["ends"], r["vocabulary"], r["codes"])
                 distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
                 met, cuts = _parts(distinct, parts)
