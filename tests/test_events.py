@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import inspect
 import os
+import shutil
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from webtide.ml import ensemble, knn, tuning
+from webtide.ml import ensemble, features, knn, tuning
 from webtide.ml.kernels import rbf
 from webtide.plans import events
 
@@ -122,10 +123,37 @@ def test_decision_grid_shape(spark, small):
     assert grid.where(~F.col("predicted").isin(0, 1)).count() == 0
 
 
-def test_searches_have_the_whole_budget_by_default():
-    for search in (events.genetic_tuning, events.event_classifier_job, tuning.genetic_search):
-        options = inspect.signature(search).parameters
-        assert (options["population"].default, options["generations"].default) == (1000, 100)
+def test_a_search_has_the_whole_budget_by_default():
+    options = inspect.signature(tuning.genetic_search).parameters
+    assert (options["population"].default, options["generations"].default) == (1000, 100)
+
+
+def test_repeated_candidates_are_fitted_once(spark, small, tmp_path, monkeypatch):
+    fitted = []
+    fit = tuning.svr.fit_many
+    monkeypatch.setattr(tuning.svr, "fit_many", lambda train, params, **kw: fitted.extend(params) or fit(train, params, **kw))
+    events.genetic_tuning(spark, small, population=5, generations=3, out=str(tmp_path))
+    assert len(fitted) == len(set(fitted)) < 15
+    assert spark.read.parquet(f"{tmp_path}/trials").count() == 15
+
+
+def test_saved_classifier_scores_a_stream(spark, small, tmp_path):
+    table = spark.read.parquet(f"{small}/pointer_events.parquet")
+    whole = {r.event_id: r.prob for r in events.stream_event_scoring(spark, small, str(tmp_path / "whole")).collect()}
+    test = features.with_split(table).where("split = 'test'")
+    complete = test.where("x is not null and y is not null and button in ('NoButton', 'Left', 'Scroll', 'Right')"
+                          " and state in ('Move', 'Pressed', 'Released', 'Down', 'Drag', 'Up') and record_ts is not null")
+    labels = {r.event_id: r.label for r in complete.collect()}
+    assert whole.keys() == labels.keys() and all(0 <= p <= 1 for p in whole.values())
+    mean = features.with_split(table).where("split = 'train'").agg(F.avg("label")).first()[0]
+    assert np.mean([(whole[i] - y) ** 2 for i, y in labels.items()]) < np.mean([(mean - y) ** 2 for y in labels.values()])
+    # The same events in other files, some of which arrive after the first run.
+    table.where("event_id % 3 > 0").repartition(3).write.parquet(f"{tmp_path}/pointer_events.parquet")
+    shutil.copytree(tmp_path / "whole/model", tmp_path / "cut/model")
+    events.stream_event_scoring(spark, str(tmp_path), str(tmp_path / "cut"), max_files_per_trigger=1)
+    table.where("event_id % 3 = 0").write.mode("append").parquet(f"{tmp_path}/pointer_events.parquet")
+    again = events.stream_event_scoring(spark, str(tmp_path), str(tmp_path / "cut"), max_files_per_trigger=1).collect()
+    assert len(again) == len(whole) and all(abs(whole[r.event_id] - r.prob) < 1e-9 for r in again)
 
 
 def test_tuning_repeats_and_improves(spark, small, tmp_path):

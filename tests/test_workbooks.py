@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import zipfile
 
-from webtide.sources.workbooks import read_workbooks
+from webtide.plans import events
+from webtide.sources.workbooks import parse_workbooks, read_workbooks
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _REL_NS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -39,6 +40,23 @@ def test_shared_strings_and_gaps(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a workbook")
     rows = sorted(tuple(r) for r in read_workbooks(spark, str(tmp_path)).collect())
     assert rows == [
-        ("train_demo.xlsx", 2, 0.5, 0.016, "NoButton", "Move", 100, 300, 1),
-        ("train_demo.xlsx", 4, 1.0, 1.25, "Left", None, None, None, 0),
+        ("train_demo.xlsx", 2, 0.5, 0.016, "NoButton", "Move", 100, 300, 1, None),
+        ("train_demo.xlsx", 4, 1.0, 1.25, "Left", None, None, None, 0, None),
     ]
+
+
+def test_damaged_files_are_reported(spark, tmp_path):
+    _write_book(tmp_path / "good.xlsx")
+    good = (tmp_path / "good.xlsx").read_bytes()
+    files = [("good", good), ("cut", good[: len(good) // 2]), ("text", b"not a workbook"), ("none", None), ("broken", good.replace(b"PK", b"QK", 2))]
+    got = parse_workbooks(spark.createDataFrame(files, "file string, content binary")).collect()
+    assert {r.file for r in got if r.error} == {"cut", "text", "none", "broken"} and sum(r.error is None for r in got) == 2
+
+
+def test_every_workbook_is_read_or_reported(spark, medium, tmp_path):
+    names = {r.file for r in spark.read.parquet(f"{medium}/workbooks.parquet").collect()}
+    rows = events.workbook_scan(spark, medium, str(tmp_path))
+    bad = {r.file for r in spark.read.parquet(f"{tmp_path}/unreadable").collect()}
+    assert bad and {r.file for r in rows.select("file").distinct().collect()} | bad == names
+    assert rows.count() == rows.select("file", "row_no").distinct().count()
+    assert rows.where("row_no < 2 or coalesce(record_ts, client_ts, button, state, x, y, label) is null").isEmpty()

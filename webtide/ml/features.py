@@ -24,6 +24,11 @@ def _lookup(codes: dict[str, int], col: str) -> Column:
     return F.try_element_at(table, F.col(col)).cast("int")
 
 
+def dictionary_codes() -> list[Column]:
+    """The codes of button and state as features f3 and f4."""
+    return [_lookup(BUTTON_CODES, "button").alias("f3"), _lookup(STATE_CODES, "state").alias("f4")]
+
+
 def with_split(events: DataFrame) -> DataFrame:
     """``split`` from the workbook name; rows of other workbooks are left out."""
     split = (
@@ -66,8 +71,7 @@ def raw_features(events: DataFrame) -> DataFrame:
         "x",
         "y",
         "label",
-        _lookup(BUTTON_CODES, "button").alias("f3"),
-        _lookup(STATE_CODES, "state").alias("f4"),
+        *dictionary_codes(),
     )
     ranks = ordinal_encode(events).select("event_id", F.col("record_rank").alias("f1"))
     return codes.join(ranks, "event_id").select(

@@ -56,3 +56,20 @@ def blocked_by_host(flagged: DataFrame) -> DataFrame:
         .where(F.col("n_blocked") > 0)
         .withColumn("share", F.col("n_blocked") / F.col("n_visits"))
     )
+
+
+def candidates(v: DataFrame, blocklist: DataFrame, min_support: int = 5, min_share: float = 0.8) -> DataFrame:
+    """Paths that aren't blocked, but that mostly probers ask for: clients with a blocked visit anywhere.
+
+    ``v``: host, client_id, segs.  At least ``min_support`` probers must have asked for
+    the path, on as many sites, and make up the share ``min_share`` of its clients.
+    """
+    seen = flag_visits(v.select("segs", "client_id", "host").distinct(), blocklist)
+    probers = seen.where(F.col("entry_ids").isNotNull()).select("client_id", F.lit(True).alias("prober")).distinct()
+    asked = seen.where(F.col("entry_ids").isNull() & (F.size("segs") > 0)).join(probers, "client_id", "left")
+    # Clients and sites are counted apart, so that a much visited path is combined before each shuffle.
+    clients = asked.select("segs", "client_id", "prober").distinct().groupBy("segs").agg(
+        F.count(F.lit(1)).alias("n_clients"), F.count("prober").alias("n_probers")
+    ).where((F.col("n_probers") >= min_support) & (F.col("n_probers") / F.col("n_clients") >= min_share))
+    hosts = asked.where("prober").select("segs", "host").distinct().groupBy("segs").agg(F.count(F.lit(1)).alias("n_hosts"))
+    return clients.join(hosts.where(F.col("n_hosts") >= min_support), "segs")

@@ -56,3 +56,25 @@ def timing_summary(parsed: DataFrame, number: int = FULL_RUN) -> DataFrame:
     return stats.join(quant, "rule_name").select(
         "rule_name", "runs", "min_time", "median_time", "p95_time", "max_time", "mean_time"
     )
+
+
+def timing_regressions(log: DataFrame, window: int = 10, factor: float = 1.3, number: int = FULL_RUN) -> DataFrame:
+    """Log runs in which a rule took over ``factor`` times its usual time.
+
+    ``log``: line_id, file, line.  A run is a file, in the order of first lines.  The
+    usual time is the median of the rule's median times in up to ``window`` runs before.
+    """
+    begins = log.groupBy("file").agg(F.min("line_id").alias("begin"))
+    parsed = parse_timing_lines(log).where(F.col("number") == number).join(log.select("line_id", "file"), "line_id")
+    by_time = Window.partitionBy("rule_name", "file").orderBy("used_time", "line_id")
+    runs = (
+        parsed.withColumn("place", F.row_number().over(by_time))
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("rule_name", "file")))
+        .where(F.col("place") == F.floor((F.col("n") + 1) / 2))
+        .select("rule_name", "file", F.col("used_time").alias("run_time"))
+        .join(begins, "file")
+    )
+    before = F.sort_array(F.collect_list("run_time").over(Window.partitionBy("rule_name").orderBy("begin").rowsBetween(-window, -1)))
+    usual = F.get(before, F.floor((F.size(before) + 1) / 2).cast("int") - 1)
+    judged = runs.withColumn("baseline", usual).where(F.col("baseline") > 0).withColumn("ratio", F.col("run_time") / F.col("baseline"))
+    return judged.where(F.col("ratio") > factor).select("rule_name", "file", "run_time", "baseline", "ratio")

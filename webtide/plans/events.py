@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtide.ml import ensemble, features, kernels, knn, svr, tuning
+from webtide.ml import ensemble, features, kernels, knn, saved, svr, tuning
 from webtide.session import fresh_dir
-from webtide.sources.tables import read_table
+from webtide.sources.tables import is_folder, read_table, read_table_stream
+from webtide.sources.workbooks import parse_workbooks
+from webtide.streaming.core import read_changelog, run_available
 
 K = 5
 GRID_STEP = 0.01
+# A search that takes minutes.  ``tuning.POPULATION`` and ``tuning.GENERATIONS`` are the full budget.
+SEARCH_POPULATION, SEARCH_GENERATIONS = 20, 5
 
 
 def _events(spark, tables) -> DataFrame:
@@ -62,23 +66,10 @@ def kernel_svr(
     """Fit on training rows, persist the fitted model (new run folder), score the test rows."""
     rows = _rows(spark, tables).persist()
     model = svr.fit(_split(rows, "train"), c, eps, gamma)
-    save_model(spark, model, fresh_dir(spark, "svr-model"))
+    saved.save_regression(spark, model, fresh_dir(spark, "svr-model"))
     return svr.predict(_split(rows, "test"), model)
 
 
-def save_model(spark: SparkSession, model: svr.SVRModel, path: str) -> None:
-    """Store a fitted regression as a one-row table (landmarks, mapping, weights)."""
-    row = (
-        model.marks.ravel().tolist(), model.marks.shape[1], model.mapping.ravel().tolist(),
-        model.mapping.shape[1], model.theta.tolist(), model.gamma, model.c, model.eps,
-    )
-    spark.createDataFrame(
-        [row],
-        "marks array<double>, dim int, mapping array<double>, rank int, theta array<double>, "
-        "gamma double, c double, eps double",
-    ).write.parquet(path)
-
-
 def knn_classify(spark, tables, k: int = K):
     rows = _rows(spark, tables).persist()
     return knn.exact_knn(_split(rows, "test"), _split(rows, "train"), k)
@@ -147,7 +138,7 @@ def _search(spark, tables, trials: str, **kw) -> tuning.SearchResult:
 
 
 def genetic_tuning(
-    spark, tables, population: int = tuning.POPULATION, generations: int = tuning.GENERATIONS, seed: int = 2024, out: str | None = None
+    spark, tables, population: int = SEARCH_POPULATION, generations: int = SEARCH_GENERATIONS, seed: int = 2024, out: str | None = None
 ):
     """Best candidate so far per generation; every trial is written to a trials table."""
     out = out or fresh_dir(spark, "tuning")
@@ -164,12 +155,12 @@ def tuning_history(spark, tables, trials: str | None = None):
     """
     if trials is None:
         trials = f"{fresh_dir(spark, 'tuning')}/trials"
-        _search(spark, tables, trials)
+        _search(spark, tables, trials, population=SEARCH_POPULATION, generations=SEARCH_GENERATIONS)
     return tuning.best_per_generation(spark.read.schema(tuning.TRIALS_SCHEMA).parquet(trials))
 
 
 def event_classifier_job(
-    spark, tables, out: str | None = None, population: int = tuning.POPULATION, generations: int = tuning.GENERATIONS
+    spark, tables, out: str | None = None, population: int = SEARCH_POPULATION, generations: int = SEARCH_GENERATIONS
 ):
     """Whole model job: features, kernel PCA, tuned regression, neighbour vote, soft vote.
 
@@ -183,7 +174,7 @@ def event_classifier_job(
     result = tuning.genetic_search(train, test, f"{out}/trials", population=population, generations=generations)
     c, eps, gamma = result.params
     model = svr.fit(train, c, eps, gamma)
-    save_model(spark, model, f"{out}/svr_model")
+    saved.save_regression(spark, model, f"{out}/svr_model")
     voted = ensemble.soft_vote(svr.predict(test, model), knn.exact_knn(test, train, K))
     preds = voted.join(test.select("event_id", "label"), "event_id").select("event_id", "prob", "predicted", "label")
     preds.write.parquet(f"{out}/predictions")
@@ -191,6 +182,43 @@ def event_classifier_job(
     return spark.read.parquet(f"{out}/predictions")
 
 
+def stream_event_scoring(spark, tables, out: str | None = None, max_files_per_trigger: int | None = None):
+    """Score the events of test workbooks, read as a stream, with a saved classifier.
+
+    The classifier is fitted on the training workbooks and saved in ``out`` unless
+    there is one.  Each micro-batch has a folder of its own, written anew if the
+    batch is repeated, so no event is scored twice.
+    """
+    out = out or fresh_dir(spark, "event-scoring")
+    events = _events(spark, tables)
+    if not is_folder(spark, f"{out}/model/regression"):
+        saved.fit_events(_split(features.with_split(events), "train"), f"{out}/model")
+    model = saved.load_events(spark, f"{out}/model")
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        saved.score_events(batch, model, K).write.mode("overwrite").parquet(f"{out}/predictions/batch_id={batch_id}")
+
+    stream = read_table_stream(spark, tables, "pointer_events", events.schema, max_files_per_trigger)
+    run_available(_split(features.with_split(stream), "test").writeStream.foreachBatch(score), f"{out}/checkpoint")
+    return read_changelog(spark, f"{out}/predictions", "event_id long, prob double, predicted int, batch_id int").drop("batch_id")
+
+
+def workbook_scan(spark, tables, out: str | None = None):
+    """The rows of all event workbooks, with file name and row number.
+
+    A file that was stored twice is read once.  Those that can't be read are listed in
+    ``unreadable`` below ``out``.
+    """
+    out = out or fresh_dir(spark, "workbooks")
+    files = read_table(spark, tables, "workbooks")
+    first = files.groupBy("file", F.md5("content").alias("key")).agg(F.min("workbook_id").alias("workbook_id"))
+    once = files.join(first.select("workbook_id"), "workbook_id", "left_semi")
+    parse_workbooks(once).write.mode("overwrite").partitionBy("error").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    rows.where("error is not null").select("file", "error").write.mode("overwrite").parquet(f"{out}/unreadable")
+    return rows.where("error is null").drop("error")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from webtide.functions.text import utf8_text
+from webtide.functions.text import is_utf8, utf8_text
 from webtide.operators.payloads import BEACON_SCHEMA, decode_json, tokens
+from webtide.operators.topic_health import topic_health
 from webtide.session import fresh_dir, ship_package
 from webtide.sources import avro
 from webtide.sources.files import read_avro, write_avro, write_text_lines
@@ -70,6 +71,15 @@ def json_scan_drop_malformed(spark, tables):
     return decoded.where("ok").drop("ok")
 
 
+def topic_health_report(spark, tables):
+    """Lost, repeated, late, empty and undecodable records of every topic partition."""
+    ship_package(spark)
+    topic, value = F.col("topic"), F.col("value")
+    member = avro.decode_column(F.when(topic == MEMBERS, value), avro.load_schema())["ok"]
+    good = F.when(topic == WORDS, is_utf8(value)).when(topic == BEACONS, decode_json(value)[0]).when(topic == MEMBERS, member)
+    return topic_health(read_topic(spark, tables), F.when(topic.isin(WORDS, BEACONS, MEMBERS), value.isNotNull() & ~good))
+
+
 def avro_consume(spark, tables, mode: str = "PERMISSIVE"):
     """Decode the member topic into a table; undecodable records keep ``ok = false``."""
     ship_package(spark)

@@ -104,16 +104,11 @@ def nested_tree(spark, tables):
     return tr.nested_tree(tr.tree_nodes(v), v.select("host").distinct())
 
 
-def site_tree_documents(spark, tables):
-    """Write (host, tree) JSON Lines documents into a new run folder and reload them.
-
-    The folder is written twice in the run; the second write replaces the
-    first, so a repeated write leaves one copy.
-    """
+def site_tree_documents(spark, tables, out: str | None = None):
+    """Write (host, tree) JSON Lines documents, replacing what ``out`` holds, and reload them."""
     v = _visits(spark, tables)
     docs = tr.subtree_json(tr.tree_nodes(v), v.select("host").distinct())
-    out = fresh_dir(spark, "tree-documents")
-    write_json_lines(docs, out)
+    out = out or fresh_dir(spark, "tree-documents")
     write_json_lines(docs, out, mode="overwrite")
     return read_json_lines(spark, out, "host string, tree string")
 

@@ -10,6 +10,9 @@ stream wrote.  Passing the same ``out`` again resumes from the checkpoint.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,7 @@ from pyspark.errors import AnalysisException
 from webtide.functions.text import utf8_text
 from webtide.functions.urls import clean_host, split_path, url_path
 from webtide.operators import blocklist as bl
+from webtide.operators.attribution import latest_before
 from webtide.operators.payloads import BEACON_SCHEMA, decode_json
 from webtide.operators.visits import path_prefixes
 from webtide.plans.messages import BEACONS_SQL
@@ -289,6 +293,75 @@ def avro_stream_running_count(
     return counted.groupBy("name").agg(F.sum("n").alias("n"))
 
 
+# ------------------------------------------------------------ two streams
+
+
+def _beacons_and_hits(spark, tables, max_files=None) -> DataFrame:
+    """Beacons and hits as one stream of events, each record once."""
+    beacons = read_topic_stream(spark, tables, BEACONS, max_files_per_trigger=max_files).select(
+        F.col("partition").cast("long").alias("source"), F.col("offset").alias("id"), F.col("timestamp").alias("time"), "key", "value",
+    )
+    hits = read_table_stream(spark, tables, "hits", HITS_SCHEMA, max_files).select(
+        F.lit(-1).cast("long").alias("source"), F.col("hit_id").alias("id"), F.col("ts").alias("time"), "client_id", "url",
+    )
+    return drop_repeats(beacons.unionByName(hits, allowMissingColumns=True), ["source", "id"])
+
+
+def stream_beacon_attribution(
+    spark, tables, span_seconds: int = 86_400, out: str | None = None, runs: int = 1, max_files_per_trigger: int | None = None
+):
+    """Each beacon with the latest hit of its visitor in the ``span_seconds`` before it.
+
+    Either side may come late.  All events are logged by day, and a micro-batch works
+    out anew the beacons of those days that its events can change, from the log of
+    these days and of the span before.  Its work therefore depends on the days it
+    touches, not on how long the stream has been running.  Malformed beacons are set
+    aside in ``quarantine``.  Every start but the last of ``runs`` is stopped after one
+    micro-batch.
+    """
+    _start(spark)
+    out = out or fresh_dir(spark, "beacon-attribution")
+    days_back = -(-span_seconds // 86_400)
+    log_schema = "source long, id long, time timestamp, visitor long, ms double, url string, batch_id int, day date"
+    day = F.to_date("time")
+
+    def attribute(batch: DataFrame, batch_id: int, stop: StopSignal | None) -> None:
+        batch = batch.persist()
+        try:
+            read = batch.where("source >= 0").select("source", "id", "time", "key", "value", *decode_json("value", BEACON_SCHEMA))
+            read.where(~F.col("ok")).select("source", "id", "time", "key", "value").write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+            beacons = read.where("ok and visitor is not null").select("source", "id", "time", "visitor", "ms")
+            hits = batch.where("source < 0").select("source", "id", "time", F.col("client_id").alias("visitor"), "url")
+            events = beacons.unionByName(hits, allowMissingColumns=True).withColumn("day", day)
+            events.write.mode("overwrite").partitionBy("day").parquet(f"{out}/log/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+        log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log").where(F.col("batch_id") <= batch_id)
+        # A beacon changes its own day; a hit also the days its span reaches into.
+        reach = F.when(F.col("source") < 0, F.date_add("day", days_back)).otherwise(F.col("day"))
+        new = log.where(F.col("batch_id") == batch_id).select("source", "day").distinct()
+        touched = [r.day for r in new.select(F.explode(F.sequence("day", reach)).alias("day")).distinct().collect()]
+        needed = sorted({d - timedelta(days=n) for d in touched for n in range(days_back + 1)})
+        left = log.where((F.col("source") >= 0) & F.col("day").isin(touched)).select(F.col("visitor").alias("key"), "time", "source", F.col("id").alias("offset"), "ms")
+        right = log.where((F.col("source") < 0) & F.col("day").isin(needed)).select(
+            F.col("visitor").alias("key"), "time", "id", F.col("id").alias("hit_id"), F.col("time").alias("hit_ts"), "url"
+        )
+        found = latest_before(left, right, ["hit_id", "hit_ts", "url"], span_seconds)
+        found.withColumn("day", day).write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        if stop:
+            stop.fire(batch_id)
+
+    events = _beacons_and_hits(spark, tables, max_files_per_trigger)
+    for run in range(runs):
+        stop = StopSignal() if run < runs - 1 else None
+        run_available(events.writeStream.foreachBatch(partial(attribute, stop=stop)), f"{out}/checkpoint", stop)
+    schema = "key long, time timestamp, source long, offset long, ms double, hit_id long, hit_ts timestamp, url string, day date, batch_id int"
+    final = latest_groups(read_changelog(spark, f"{out}/changes", schema), ["day"])
+    return final.select(
+        F.col("source").cast("int").alias("partition"), "offset", F.col("time").alias("timestamp"), F.col("key").alias("visitor"), "ms", "hit_id", "hit_ts", "url"
+    )
+
+
 # ------------------------------------------------------------ hits as a stream
 
 
@@ -533,3 +606,14 @@ FROM b WHERE ok
 STREAM_JSON_BEACON_COUNTS_SQL = BEACONS_SQL + """
 SELECT host, status, count(*) AS n, avg(ms) AS mean_ms FROM b WHERE ok AND host IS NOT NULL GROUP BY host, status
 """
+
+STREAM_BEACON_ATTRIBUTION_SQL = BEACONS_SQL + """
+, last_hits AS (SELECT client_id, ts, max(hit_id) AS hit_id, arg_max(url, hit_id) AS url FROM hits GROUP BY client_id, ts)
+SELECT partition, "offset", "timestamp", visitor, ms,
+       CASE WHEN near THEN hit_id END AS hit_id, CASE WHEN near THEN ts END AS hit_ts, CASE WHEN near THEN url END AS url
+FROM (
+  SELECT b.*, h.hit_id, h.ts, h.url, epoch_us("timestamp") - epoch_us(ts) <= 86400000000 AS near
+  FROM b ASOF LEFT JOIN last_hits h ON b.visitor = h.client_id AND b."timestamp" >= h.ts
+  WHERE ok AND visitor IS NOT NULL
+)
+"""

@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> Data
     return reader.parquet(table_path(folder, name))
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, which may be a URI of any file system Spark reads, is a folder."""
     sc = spark.sparkContext
     place = sc._jvm.org.apache.hadoop.fs.Path(path)
@@ -63,6 +63,6 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_f
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = table_path(folder, name)
-    if _is_folder(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -10,14 +10,16 @@ its row number.
 from __future__ import annotations
 
 import io
-import os
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from webtide.session import ship_package
 
@@ -81,45 +83,56 @@ def sheet_rows(content: bytes):
 
 
 def _convert(text, dtype):
+    """A cell as a value of ``dtype``; null if it is empty or of another type."""
     if text is None or text == "":
         return None
-    if isinstance(dtype, T.DoubleType):
-        return float(text)
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return int(float(text))
-    return text
+    if isinstance(dtype, T.StringType):
+        return text
+    try:
+        number = float(text)
+        return number if isinstance(dtype, T.DoubleType) else int(number)
+    except (ValueError, OverflowError):
+        return None
 
 
-def read_workbooks(spark: SparkSession, folder: str, columns: dict = POINTER_COLUMNS) -> DataFrame:
-    """All ``*.xlsx`` workbooks of ``folder`` as ``(sheet, row_no, columns...)``."""
-    names = [name for name, _ in columns.values()]
-    schema = T.StructType(
-        [T.StructField("sheet", T.StringType()), T.StructField("row_no", T.IntegerType())]
-        + [T.StructField(name, dtype) for name, dtype in columns.values()]
-    )
+def _rows(content: bytes | None, columns: dict):
+    """(row number, values of ``columns``) for every row with a value, up to what can be read."""
+    header = {}
+    for number, cells in sheet_rows(content or b""):
+        if number == 1:
+            header = {col: columns[name] for col, text in cells.items() if (name := (text or "").strip()) in columns}
+            continue
+        row = {name: _convert(cells.get(col), dtype) for col, (name, dtype) in header.items()}
+        if any(value is not None for value in row.values()):
+            yield number, row
+
+
+def parse_workbooks(files: DataFrame, columns: dict = POINTER_COLUMNS) -> DataFrame:
+    """The rows of workbooks given as ``file`` (name) and ``content`` (bytes).
+
+    Returns file, row_no, ``columns`` and error.  Columns are found by their header in
+    row 1, in any order; others are ignored, and so are blank rows.  Cells of a wrong
+    type are null.  A file that is no workbook, or is damaged, gives one row with an
+    error in place of its rows.
+    """
+    ship_package(files.sparkSession)
+    fields = [T.StructField(name, dtype) for name, dtype in columns.values()]
+    schema = T.StructType([T.StructField("file", T.StringType()), T.StructField("row_no", T.IntegerType()), *fields, T.StructField("error", T.StringType())])
+    arrow = to_arrow_schema(schema)
 
     def parse(batches):
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                header = {}
-                rows = []
-                for r, cells in sheet_rows(bytes(content)):
-                    if r == 1:
-                        header = {col: (text or "").strip() for col, text in cells.items()}
-                        continue
-                    row = {"sheet": os.path.basename(path), "row_no": r}
-                    for col, text in cells.items():
-                        spec = columns.get(header.get(col, ""))
-                        if spec:
-                            row[spec[0]] = _convert(text, spec[1])
-                    rows.append(row)
-                frame = pd.DataFrame(rows, columns=["sheet", "row_no", *names])
-                for name, dtype in columns.values():
-                    if isinstance(dtype, T.IntegerType):
-                        frame[name] = frame[name].astype("Int32")
-                frame["row_no"] = frame["row_no"].astype("int32")
-                yield frame
-
-    ship_package(spark)
+            for file, content in zip(batch.column("file"), batch.column("content")):
+                try:
+                    rows = [{"file": file.as_py(), "row_no": n, **row} for n, row in _rows(content.as_py(), columns)]
+                except (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, ValueError, AttributeError, IndexError, EOFError) as e:
+                    rows = [{"file": file.as_py(), "error": type(e).__name__}]
+                yield pa.RecordBatch.from_pylist(rows, arrow)
+
+    return files.select("file", "content").mapInArrow(parse, schema)
+
+
+def read_workbooks(spark: SparkSession, folder: str, columns: dict = POINTER_COLUMNS) -> DataFrame:
+    """All ``*.xlsx`` workbooks of ``folder``, see ``parse_workbooks``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    return files.select("path", "content").mapInPandas(parse, schema)
+    return parse_workbooks(files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content"), columns)
