@@ -54,31 +54,53 @@ def rake(sums: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], r
     return mixed
 
 
-def draw_probabilities(sums: np.ndarray, mixed: np.ndarray, keep: float) -> np.ndarray:
-    """Probabilities that keep the share ``keep`` of all tokens, mixed as asked.
+def _fill(sums: np.ndarray, codes: list[np.ndarray], shares: list[np.ndarray], total: float, rounds: int = 300, tolerance: float = 1e-4) -> np.ndarray | None:
+    """``total`` tokens with the given shares, of no combination more than there are; None if that isn't found."""
+    taken = sums * min(1.0, total / sums.sum())
+    for _ in range(rounds):
+        for code, share in zip(codes, shares):
+            now = np.bincount(code, taken, len(share))
+            taken = np.minimum(taken * np.divide(share * total, now, out=np.zeros_like(now), where=now > 0)[code], sums)
+        if all(np.abs(np.bincount(c, taken, len(s)) - s * total).max() < tolerance * total for c, s in zip(codes, shares)):
+            return taken
+    return None
+
+
+def draw_probabilities(sums: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], keep: float) -> np.ndarray:
+    """Probabilities that keep as many tokens as the targets allow, up to the share ``keep``.
 
-    A combination that is wanted more than it has tokens is taken whole, and the
-    others make up for it.
+    If all of a scarce source is taken and still too little, the others have to give
+    way, so the corpus shrinks until every share is met.
     """
-    wanted, low, high = keep * sums.sum(), 0.0, 1.0
-    taken = lambda scale: np.minimum(sums, scale * mixed)
-    while taken(high).sum() < wanted * (1 - 1e-12) and high < 1e30:
-        high *= 2
-    for _ in range(200):
-        middle = (low + high) / 2
-        low, high = (middle, high) if taken(middle).sum() < wanted else (low, middle)
-    return np.divide(taken(high), sums, out=np.ones_like(sums), where=sums > 0)
+    mixed = rake(sums, codes, targets)
+    if not mixed.any():
+        return np.ones_like(sums)
+    # These are the shares that can be met, which the targets need not be.
+    shares = [np.bincount(code, mixed, len(target)) for code, target in zip(codes, targets)]
+    # So many tokens have these shares without any combination running out.
+    low = min(keep * sums.sum(), (sums[mixed > 0] / mixed[mixed > 0]).min())
+    best, high = low * mixed, keep * sums.sum()
+    for step in range(16 if low < high else 0):
+        total = high if step == 0 else (low + high) / 2
+        found = _fill(sums, codes, shares, total)
+        if found is None:
+            high = total
+        else:
+            best, low = found, total
+            if total == high:
+                break
+    return np.divide(best, sums, out=np.ones_like(sums), where=sums > 0)
 
 
 def mix_documents(
-    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.8, temper: float = 0.7, seed: int = 0
+    docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.8, temper: float = 0.9, seed: int = 0
 ) -> DataFrame:
     """Draw documents so that their tokens have the target shares.
 
     ``targets`` gives shares by trait (source, lang, topic) and value; values left
     out, and traits without targets, aim at their share in the corpus raised to
     the power ``temper``, which lifts small ones.  ``keep`` is the share of all
-    tokens to keep.  Null is a value like any other.
+    tokens to keep at most; fewer are kept where a target can't be met otherwise.  Null is a value like any other.
 
     Returns one row per row of ``docs``: doc_id, text_key (a hash of the text),
     source, lang, topic, n_tokens, probability and kept.  The draw is a hash of
@@ -108,7 +130,7 @@ def mix_documents(
         goal[fixed] = [given[v] for v in values if v in given]
         codes.append(code)
         goals.append(goal)
-    chance = draw_probabilities(sums, rake(sums, codes, goals), keep)
+    chance = draw_probabilities(sums, codes, goals, keep)
     table = docs.sparkSession.createDataFrame(
         pa.table({**{f"_{t}": cells[t] for t in TRAITS}, "probability": chance}), "_source string, _lang string, _topic string, probability double"
     )

@@ -27,7 +27,7 @@ from webtide.session import ship_package
 
 SPACE = "▁"  # stands for a space in vocabularies
 N_BEST = 4
-BLOCK_BYTES = 1 << 19  # text whose words are solved together; its lattices take a hundred times as much memory
+BLOCK_BYTES = 1 << 18  # text whose words are solved together; its lattices take a hundred times as much memory
 RARE = 10.0  # how much less likely a raw byte is than the rarest piece
 SLOTS = 20  # bits of the table that rules out most strings that are no piece
 
