@@ -23,7 +23,7 @@ from webtide.session import ship_package
 
 ORDER = 3
 BACKOFF = 0.4
-CHUNK_BYTES = 2 << 20  # text of a chunk; a longer text is a chunk of its own
+CHUNK_BYTES = 6 << 20  # text of a chunk; a longer text is a chunk of its own
 PARTITION_WORDS = 1_000_000  # words of the corpus for each part of the count tables
 
 
