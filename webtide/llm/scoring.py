@@ -8,6 +8,8 @@ document itself, since a text always predicts itself best.
 Documents are packed into chunks.  The distinct n-grams of a chunk are sent to
 partitions by hash, where the count table of the whole corpus arises, and take
 their totals back to the chunk.  A very frequent n-gram is sent once per chunk.
+Single words go first, then pairs of words that other documents have, then triples
+of such pairs, which leaves out most n-grams that occur only once.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtide.llm.tables import stored
+from webtide.llm.tables import finished
 from webtide.llm.words import ngrams, text_blocks, words
 from webtide.session import ship_package
 
@@ -46,20 +48,58 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "chunk long, doc_ids array<long>, ends binary, vocabulary binary, codes binary")
 
 
-def _grams(ends: bytes, vocabulary: bytes, codes: bytes) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Offsets of a chunk's texts, and for each order the n-gram hashes and the positions of their last words."""
-    offsets = np.frombuffer(ends, np.int64)
-    hashes = np.frombuffer(vocabulary, np.uint64)[np.frombuffer(codes, np.uint32)]
-    sizes = np.diff(offsets)
-    place = np.arange(len(hashes)) - np.repeat(offsets[:-1], sizes)
-    grams, last = [], []
-    for n in range(1, ORDER + 1):
+def _numbered(counts: np.ndarray) -> list[pa.Array]:
+    """Counts with one byte each, and those from 255 on in full, as most are small."""
+    small = np.minimum(counts, 255).astype(np.uint8)
+    return [pa.array([small.tobytes()], pa.binary()), pa.array([counts[small == 255].astype(np.int64).tobytes()], pa.binary())]
+
+
+def _counts(small: list[bytes], large: list[bytes]) -> np.ndarray:
+    """What ``_numbered`` packed, for several arrays in a row."""
+    counts = np.frombuffer(b"".join(small), np.uint8).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(b"".join(large), np.int64)
+    return counts
+
+
+class _Chunk:
+    """The words of a chunk, and how often the n-grams ending at them occur in other documents.
+
+    An n-gram can occur elsewhere only if both shorter ones in it do, so the others are never looked up.
+    """
+
+    def __init__(self, row: dict):
+        self.doc_ids = row["doc_ids"]
+        self.offsets = np.frombuffer(row["ends"], np.int64)
+        self.hashes = np.frombuffer(row["vocabulary"], np.uint64)[np.frombuffer(row["codes"], np.uint32)]
+        self.sizes = np.diff(self.offsets)
+        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.place = np.arange(len(self.hashes)) - self.offsets[self.text]
+        self.elsewhere: list[np.ndarray] = []
+        for n in range(1, ORDER + 1):
+            if f"totals{n}" in row:
+                parts = row[f"totals{n}"] or []
+                self._learn(_counts([p["small"] for p in parts], [p["large"] for p in parts]))
+
+    def candidates(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the n-grams of the next order that may occur elsewhere, and the positions of their last words."""
+        n = len(self.elsewhere) + 1
         # Shorter texts have one n-gram for the whole sequence there; it is no n-gram here.
-        found, at = ngrams(hashes, offsets, n)
-        whole = np.repeat(sizes >= n, np.diff(at))
-        grams.append(found[whole] + np.uint64(n))
-        last.append(np.flatnonzero(place >= n - 1))
-    return offsets, grams, last
+        found, at = ngrams(self.hashes, self.offsets, n)
+        grams, last = found[np.repeat(self.sizes >= n, np.diff(at))], np.flatnonzero(self.place >= n - 1)
+        if n > 1:
+            shorter = self.elsewhere[-1] > 0
+            likely = shorter[last] & shorter[last - 1]
+            grams, last = grams[likely], last[likely]
+        return grams, last
+
+    def _learn(self, totals: np.ndarray) -> None:
+        """Take the corpus totals of the distinct candidates, in the order of their hashes."""
+        grams, last = self.candidates()
+        distinct, which = np.unique(grams, return_inverse=True)
+        _, own, times = np.unique(self.text[last] * np.int64(len(distinct)) + which, return_inverse=True, return_counts=True)
+        counts = np.zeros(len(self.hashes), np.int64)
+        counts[last] = totals[which] - times[own]
+        self.elsewhere.append(counts)
 
 
 def _parts(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,58 +114,48 @@ def _low_bytes(hashes: np.ndarray) -> bytes:
     return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
 
 
-def _totals(chunks: DataFrame, parts: int) -> DataFrame:
-    """(chunk, part, totals): counts in the corpus of a chunk's distinct n-grams, in the order of their hashes."""
+def _rows(batches):
+    """The rows of batches one at a time, as a row may hold megabytes."""
+    for b in batches:
+        for i in range(len(b)):
+            yield b.slice(i, 1).to_pylist()[0]
+
+
+def _totals(chunks: DataFrame, n: int, parts: int) -> DataFrame:
+    """(chunk, totals): counts in the corpus of a chunk's distinct candidates of order ``n``, in the order of their hashes."""
+    names = ["chunk", "part", "grams", "small", "large"]
 
     def send(batches):
-        for b in batches:
-            for r in (b.slice(i, 1).to_pylist()[0] for i in range(len(b))):
-                _, grams, _ = _grams(r["ends"], r["vocabulary"], r["codes"])
-                distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
-                met, cuts = _parts(distinct, parts)
-                ranges = list(zip(cuts[:-1], cuts[1:]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r["chunk"]] * len(met), pa.int64()), pa.array(met),
-                     pa.array([_low_bytes(distinct[i:j]) for i, j in ranges], pa.binary()),
-                     pa.array([counts[i:j].astype(np.uint32).tobytes() for i, j in ranges], pa.binary())],
-                    ["chunk", "part", "grams", "counts"],
-                )
+        for r in _rows(batches):
+            distinct, counts = np.unique(_Chunk(r).candidates()[0], return_counts=True)
+            met, cuts = _parts(distinct, parts)
+            for part, i, j in zip(met, cuts[:-1], cuts[1:]):
+                sent = pa.array([_low_bytes(distinct[i:j])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([r["chunk"]]), pa.array([part]), sent, *_numbered(counts[i:j])], names)
 
     def count(t: pa.Table) -> pa.Table:
         raw = [np.frombuffer(x, np.uint8).reshape(-1, 6) for x in t.column("grams").to_pylist()]
         wide = np.zeros((sum(map(len, raw)), 8), np.uint8)
         wide[:, :6] = np.concatenate(raw)
-        counts = np.frombuffer(b"".join(t.column("counts").to_pylist()), np.uint32)
+        counts = _counts(t.column("small").to_pylist(), t.column("large").to_pylist())
         _, which = np.unique(wide.view("<u8").ravel(), return_inverse=True)
-        totals = np.bincount(which, weights=counts).astype(np.int64)[which]
-        cuts = np.cumsum([len(x) for x in raw])[:-1]
-        return pa.table({"chunk": t.column("chunk"), "part": t.column("part"),
-                         "totals": pa.array([x.tobytes() for x in np.split(totals, cuts)], pa.binary())})
-
-    sent = chunks.select("chunk", "ends", "vocabulary", "codes").mapInArrow(send, "chunk long, part long, grams binary, counts binary")
-    return sent.groupBy("part").applyInArrow(count, "chunk long, part long, totals binary")
-
+        totals = np.zeros(len(counts), np.int64)
+        np.add.at(totals, which, counts)
+        packed = [_numbered(x) for x in np.split(totals[which], np.cumsum([len(x) for x in raw])[:-1])]
+        small, large = (pa.chunked_array(list(c), pa.binary()) for c in zip(*packed))
+        return pa.table({"chunk": t.column("chunk"), "part": t.column("part"), "small": small, "large": large})
 
-def _elsewhere(grams: np.ndarray, last: np.ndarray, text: np.ndarray, distinct: np.ndarray, totals: np.ndarray, size: int) -> np.ndarray:
-    """For each word, how often the n-gram ending there occurs in other documents (0 if there is none)."""
-    which = np.searchsorted(distinct, grams)
-    _, own, times = np.unique(text[last] * np.int64(len(distinct)) + which, return_inverse=True, return_counts=True)
-    out = np.zeros(size, np.int64)
-    out[last] = totals[which] - times[own]
-    return out
+    sent = chunks.mapInArrow(send, "chunk long, part long, grams binary, small binary, large binary")
+    totals = sent.groupBy("part").applyInArrow(count, "chunk long, part long, small binary, large binary")
+    return totals.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "small", "large"))).alias(f"totals{n}"))
 
 
-def _word_scores(offsets: np.ndarray, grams: list, last: list, totals: np.ndarray, corpus_words: int) -> np.ndarray:
+def _word_scores(chunk: _Chunk, corpus_words: int) -> np.ndarray:
     """Natural logarithm of every word's score."""
-    sizes = np.diff(offsets)
-    size = int(offsets[-1])
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    distinct = np.unique(np.concatenate(grams))
-    others = (corpus_words - sizes)[text]
+    others = (corpus_words - chunk.sizes)[chunk.text]
     score = np.log(BACKOFF**ORDER / (others + 1))
     before = others
-    for n in range(ORDER):
-        counts = _elsewhere(grams[n], last[n], text, distinct, totals, size)
+    for n, counts in enumerate(chunk.elsewhere):
         seen = counts > 0
         score[seen] = np.log(BACKOFF ** (ORDER - 1 - n) * counts[seen] / before[seen])
         before = np.concatenate([[0], counts[:-1]])
@@ -143,23 +173,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
     repeated rows predict each other.  Other columns are not read.
     """
     ship_package(docs.sparkSession)
-    chunks = stored(_chunks(docs), "text-chunks")
+    chunks = finished(_chunks(docs), "text-chunks")
     corpus_words = chunks.agg(F.sum(F.length("codes")).alias("n")).first().n or 0
     corpus_words //= 4
-    totals = _totals(chunks, max(1, -(-corpus_words // PARTITION_WORDS)))
-    back = totals.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "totals"))).alias("parts"))
+    for n in range(1, ORDER + 1):
+        totals = finished(_totals(chunks, n, max(1, -(-corpus_words // PARTITION_WORDS))), f"totals-{n}")
+        chunks = chunks.join(totals, "chunk", "left")
 
     def run(batches):
-        for b in batches:
-            for i in range(len(b)):
-                r = b.slice(i, 1).to_pylist()[0]
-                offsets, grams, last = _grams(r["ends"], r["vocabulary"], r["codes"])
-                totals = np.frombuffer(b"".join(p["totals"] for p in r["parts"] or []), np.int64)
-                total = np.concatenate([[0.0], np.cumsum(_word_scores(offsets, grams, last, totals, corpus_words))])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(r["doc_ids"], pa.int64()), pa.array(np.diff(offsets)), pa.array(total[offsets[1:]] - total[offsets[:-1]])],
-                    ["doc_id", "n_words", "log_score"],
-                )
-
-    scored = chunks.join(back, "chunk", "left").mapInArrow(run, "doc_id long, n_words long, log_score double")
+        for r in _rows(batches):
+            chunk = _Chunk(r)
+            total = np.concatenate([[0.0], np.cumsum(_word_scores(chunk, corpus_words))])
+            ends = chunk.offsets
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(chunk.doc_ids, pa.int64()), pa.array(chunk.sizes), pa.array(total[ends[1:]] - total[ends[:-1]])],
+                ["doc_id", "n_words", "log_score"],
+            )
+
+    scored = chunks.mapInArrow(run, "doc_id long, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

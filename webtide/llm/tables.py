@@ -19,6 +19,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def finished(df: DataFrame, name: str) -> DataFrame:
+    """``stored``, after which Spark may delete the shuffle files of the steps before."""
+    table = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
 def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     """Number and total size of the files of a table."""
     sc = spark.sparkContext
