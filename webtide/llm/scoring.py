@@ -25,27 +25,44 @@ from webtide.session import ship_package
 
 ORDER = 3
 BACKOFF = 0.4
-CHUNK_BYTES = 6 << 20  # text of a chunk; a longer text is a chunk of its own
+CHUNK_BYTES = 4 << 20  # text of a chunk; a longer text is a chunk of its own
 PARTITION_WORDS = 1_000_000  # words of the corpus for each part of the count tables
 
 
+def _pack_codes(codes: np.ndarray) -> bytes:
+    """Numbers below 2^32, compressed byte by byte, as the high bytes are mostly zero."""
+    return pa.compress(np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_codes(data: bytes, n: int) -> np.ndarray:
+    flat = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(flat.reshape(4, n).T).view("<u4").ravel()
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
-    """(chunk, doc_ids, ends, vocabulary, codes): texts as numbered words, many to a row."""
+    """(chunk, doc_ids, ends, vocabulary, codes, size): texts as numbered words, many to a row.
+
+    Frequent words have small numbers.
+    """
 
     def run(batches):
         for b in batches:
             ids = b.column("doc_id")
             for first, end, data, offsets in text_blocks(b.column("text"), CHUNK_BYTES):
                 w = words(data, offsets)
-                vocabulary, codes = np.unique(w.hashes, return_inverse=True)
+                vocabulary, codes, times = np.unique(w.hashes, return_inverse=True, return_counts=True)
+                order = np.argsort(-times, kind="stable")
+                rank = np.empty(len(order), np.int64)
+                rank[order] = np.arange(len(order))
                 yield pa.RecordBatch.from_arrays(
                     [b.column("row")[first : first + 1], pa.array([ids[first:end].to_pylist()], pa.list_(pa.int64())),
-                     *(pa.array([x.tobytes()], pa.binary()) for x in (w.offsets.astype(np.int64), vocabulary, codes.astype(np.uint32)))],
-                    ["chunk", "doc_ids", "ends", "vocabulary", "codes"],
+                     *(pa.array([x], pa.binary()) for x in (w.offsets.astype(np.int64).tobytes(), vocabulary[order].tobytes(), _pack_codes(rank[codes]))),
+                     pa.array([len(codes)])],
+                    ["chunk", "doc_ids", "ends", "vocabulary", "codes", "size"],
                 )
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return rows.mapInArrow(run, "chunk long, doc_ids array<long>, ends binary, vocabulary binary, codes binary")
+    return rows.mapInArrow(run, "chunk long, doc_ids array<long>, ends binary, vocabulary binary, codes binary, size long")
 
 
 def _numbered(counts: np.ndarray) -> list[pa.Array]:
@@ -70,10 +87,9 @@ class _Chunk:
     def __init__(self, row: dict):
         self.doc_ids = row["doc_ids"]
         self.offsets = np.frombuffer(row["ends"], np.int64)
-        self.hashes = np.frombuffer(row["vocabulary"], np.uint64)[np.frombuffer(row["codes"], np.uint32)]
+        self.hashes = np.frombuffer(row["vocabulary"], np.uint64)[_unpack_codes(row["codes"], row["size"])]
         self.sizes = np.diff(self.offsets)
         self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.place = np.arange(len(self.hashes)) - self.offsets[self.text]
         self.elsewhere: list[np.ndarray] = []
         for n in range(1, ORDER + 1):
             if f"totals{n}" in row:
@@ -85,7 +101,7 @@ class _Chunk:
         n = len(self.elsewhere) + 1
         # Shorter texts have one n-gram for the whole sequence there; it is no n-gram here.
         found, at = ngrams(self.hashes, self.offsets, n)
-        grams, last = found[np.repeat(self.sizes >= n, np.diff(at))], np.flatnonzero(self.place >= n - 1)
+        grams, last = found[np.repeat(self.sizes >= n, np.diff(at))], np.flatnonzero(np.arange(len(self.hashes)) - self.offsets[self.text] >= n - 1)
         if n > 1:
             shorter = self.elsewhere[-1] > 0
             likely = shorter[last] & shorter[last - 1]
@@ -174,8 +190,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     chunks = finished(_chunks(docs), "text-chunks")
-    corpus_words = chunks.agg(F.sum(F.length("codes")).alias("n")).first().n or 0
-    corpus_words //= 4
+    corpus_words = chunks.agg(F.sum("size").alias("n")).first().n or 0
     for n in range(1, ORDER + 1):
         totals = finished(_totals(chunks, n, max(1, -(-corpus_words // PARTITION_WORDS))), f"totals-{n}")
         chunks = chunks.join(totals, "chunk", "left")
