@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtide.llm.tables import finished
+from webtide.llm.tables import stored
 from webtide.llm.words import ngrams, text_blocks, words
 from webtide.session import ship_package
 
@@ -189,10 +189,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     repeated rows predict each other.  Other columns are not read.
     """
     ship_package(docs.sparkSession)
-    chunks = finished(_chunks(docs), "text-chunks")
+    chunks = stored(_chunks(docs), "text-chunks")
     corpus_words = chunks.agg(F.sum("size").alias("n")).first().n or 0
     for n in range(1, ORDER + 1):
-        totals = finished(_totals(chunks, n, max(1, -(-corpus_words // PARTITION_WORDS))), f"totals-{n}")
+        totals = stored(_totals(chunks, n, max(1, -(-corpus_words // PARTITION_WORDS))), f"totals-{n}")
         chunks = chunks.join(totals, "chunk", "left")
 
     def run(batches):
