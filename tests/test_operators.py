@@ -192,3 +192,9 @@ def test_broadcast_only_below_the_row_limit(spark):
     plain = broadcast_if_small(side, limit=3)._jdf.queryExecution().logical().toString()
     assert "broadcast" in hinted.lower()
     assert "broadcast" not in plain.lower()
+
+
+def test_only_a_final_dot_is_dropped_from_a_host(spark):
+    hosts = {"a.\n:80": "a.\n", "a.:80": "a", "a..": "a.", ".": None}
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", clean_host("host").alias("clean")).collect()
+    assert {r.host: r.clean for r in rows} == hosts

@@ -40,7 +40,7 @@ def clean_host(host: Column | str) -> Column:
     Each step uses the previous one once, so the expression stays linear in size.
     """
     h = F.translate(F.trim(_c(host), F.lit(_BLANKS)), _UPPER, _LOWER)
-    h = F.regexp_replace(strip_port(h), r"\.$", "")
+    h = F.regexp_replace(strip_port(h), r"\.\z", "")
     return F.nullif(h, F.lit(""))
 
 
