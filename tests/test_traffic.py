@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from webtide.operators import anomalies, sessions, similar
+from webtide.operators import anomalies, patterns, sessions, similar
 from webtide.operators.topic_health import topic_health
 from webtide.plans import logs, messages, traffic
 
@@ -21,6 +21,7 @@ JOBS = [
     (traffic.unusual_requests, traffic.UNUSUAL_REQUESTS_SQL),
     (traffic.site_tree_changes, traffic.SITE_TREE_CHANGES_SQL),
     (traffic.similar_sites, traffic.SIMILAR_SITES_SQL),
+    (traffic.site_url_patterns, traffic.SITE_URL_PATTERNS_SQL),
     (traffic.blocklist_candidates, traffic.BLOCKLIST_CANDIDATES_SQL),
     (logs.rule_timing_regressions, logs.RULE_TIMING_REGRESSIONS_SQL),
 ]
@@ -70,6 +71,21 @@ def test_few_pairs_for_paths_that_every_site_has(spark):
         assert {tuple(r) for r in similar.similar_sites(nodes, 4, common).collect()} == want
 
 
+def test_crowded_directories_become_one(spark):
+    def condensed(rows, limit):
+        visits = spark.createDataFrame([("h", p) for p in rows], "host string, segs array<string>")
+        return {tuple(r.pattern): (r.n_paths, r.n_visits) for r in patterns.url_patterns(visits, limit).collect()}
+
+    paths = [["a", "1", "x"], ["a", "2", "x"], ["a", "3", "y"], ["a", "3", "y"], ["a"], []]
+    assert condensed(paths, 2) == {("a", "*", "x"): (2, 2), ("a", "*", "y"): (1, 2), ("a",): (1, 1), (): (1, 1)}
+    # Only the merged directory has more than two entries.
+    deep = [["b", str(i), f"c{i}", "end"] for i in range(3)] + [["*", "", "z"]]
+    once = condensed(deep, 2)
+    assert once == {("b", "*", "*", "end"): (3, 3), ("*", "", "z"): (1, 1)}
+    assert set(condensed([list(p) for p in once], 2)) == set(once)
+    assert condensed([], 2) == {}
+
+
 @pytest.mark.parametrize("path,entry", [
     ("ADMIN/x/..%2Fsetup.php", "admin/setup.php"),
     ("a/%252e%252e/b", "b"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtide.ml import ensemble, features, kernels, knn, saved, svr, tuning
+from webtide.ml import ensemble, features, kernels, knn, recordings, saved, svr, tuning
 from webtide.session import fresh_dir
 from webtide.sources.tables import is_folder, read_table, read_table_stream
 from webtide.sources.workbooks import parse_workbooks
@@ -182,6 +182,20 @@ def event_classifier_job(
     return spark.read.parquet(f"{out}/predictions")
 
 
+def session_classifier_job(spark, tables, out: str | None = None):
+    """Judge the sessions of test workbooks by a model of those of training workbooks.
+
+    Writes the sessions with their features, the fitted model and the predictions
+    below ``out``; returns the predictions.
+    """
+    out = out or fresh_dir(spark, "session-classifier")
+    recordings.pointer_sessions(features.with_split(_events(spark, tables))).write.parquet(f"{out}/sessions")
+    sessions = spark.read.parquet(f"{out}/sessions")
+    recordings.fit_sessions(_split(sessions, "train"), f"{out}/model")
+    recordings.judge_sessions(_split(sessions, "test"), f"{out}/model").write.parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
 def stream_event_scoring(spark, tables, out: str | None = None, max_files_per_trigger: int | None = None):
     """Score the events of test workbooks, read as a stream, with a saved classifier.
 

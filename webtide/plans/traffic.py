@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtide.operators import anomalies, blocklist, changes, sessions, similar
+from webtide.operators import anomalies, blocklist, changes, patterns, sessions, similar
 from webtide.operators.profiles import value_counts
 from webtide.operators.trees import tree_nodes
 from webtide.operators.visits import visits
@@ -25,6 +25,7 @@ SESSION_GAP = 1800
 CRAWLERS = 10
 SIMILAR = 5
 MIN_SUPPORT, MIN_SHARE = 5, 0.8
+MAX_ENTRIES = 50
 
 
 def _visits(spark: SparkSession, tables: str, *extra: str) -> DataFrame:
@@ -71,6 +72,11 @@ def similar_sites(spark: SparkSession, tables: str, k: int = SIMILAR) -> DataFra
     return similar.similar_sites(tree_nodes(_visits(spark, tables)).select("host", "path"), k)
 
 
+def site_url_patterns(spark: SparkSession, tables: str, limit: int = MAX_ENTRIES) -> DataFrame:
+    """Each site's URL patterns, with ``*`` where a directory has more than ``limit`` entries."""
+    return patterns.url_patterns(_visits(spark, tables), limit)
+
+
 def blocklist_candidates(spark: SparkSession, tables: str, min_support: int = MIN_SUPPORT, min_share: float = MIN_SHARE) -> DataFrame:
     """Paths to block next: asked for on many sites, and almost only by clients that also ask for blocked ones."""
     return blocklist.candidates(_visits(spark, tables, "client_id"), read_table(spark, tables, "blocklist"), min_support, min_share)
@@ -136,6 +142,17 @@ SELECT host, (row_number() OVER w)::INT AS rank, other_host, n_common, similarit
 WINDOW w AS (PARTITION BY host ORDER BY similarity DESC, other_host) QUALIFY rank <= {SIMILAR}
 """
 
+SITE_URL_PATTERNS_SQL = VISITS_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + f"""
+, condensed AS (
+  SELECT host, segs, count(*) AS n, 0 AS depth FROM visits GROUP BY host, segs
+  UNION ALL
+  SELECT host, CASE WHEN count(DISTINCT segs[depth + 1]) OVER (PARTITION BY host, segs[1:depth]) > {MAX_ENTRIES}
+                    THEN segs[1:depth] || ['*'] || segs[depth + 2:] ELSE segs END, n, depth + 1
+  FROM condensed WHERE len(segs) > depth
+)
+SELECT host, segs AS pattern, count(*) AS n_paths, sum(n)::BIGINT AS n_visits FROM condensed WHERE len(segs) = depth GROUP BY host, segs
+"""
+
 BLOCKLIST_CANDIDATES_SQL = VISITS_SQL + f"""
 , probers AS (SELECT DISTINCT client_id FROM visits WHERE segs IN (SELECT segs FROM blocked))
 SELECT segs, count(DISTINCT v.client_id) AS n_clients, count(DISTINCT p.client_id) AS n_probers,
