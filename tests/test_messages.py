@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from webtide.plans import logs, messages, orders
-from webtide.sources import avro
+from webtide.sources import avro, topics
 
 ORACLE_JOBS = [
     ("tokenize", messages.tokenize, messages.TOKENIZE_SQL),
@@ -242,3 +242,15 @@ def test_second_publish_has_offsets_of_its_own(spark, tmp_path):
     for _ in range(2):
         write_topic(rows, str(tmp_path / "topic"), "t")
     assert spark.read.parquet(str(tmp_path / "topic")).select("partition", "offset").distinct().count() == 4
+
+
+def test_offsets_for_every_partition_of_every_topic():
+    assert json.loads(topics.kafka_offsets(["a", "b"], {1: 50}, 3, topics.EARLIEST)) == {t: {"0": -2, "1": 50, "2": -2} for t in "ab"}
+
+
+def test_offset_bounds_hold_for_each_topic(spark, small):
+    found = topics.read_topic(spark, small, ["wordlines", "beacons-json"], starting={1: 20}, ending={1: 40, 2: 10})
+    every = topics.read_topic(spark, small, ["wordlines", "beacons-json"]).collect()
+    want = [r for r in every if {1: 20 <= r.offset < 40, 2: r.offset < 10}.get(r.partition, True)]
+    assert len({r.topic for r in want if r.partition == 1}) == 2
+    assert sorted((r.topic, r.partition, r.offset) for r in found.collect()) == sorted((r.topic, r.partition, r.offset) for r in want)

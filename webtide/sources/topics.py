@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from webtide.sources.tables import MESSAGE_SCHEMA, read_table, read_table_stream
 
 RECORD_ID = ["topic", "partition", "offset"]
+LATEST, EARLIEST = -1, -2  # offsets that stand for the ends of a Kafka partition
 
 
 def _offset_filter(bounds: dict[int, int] | None, inclusive: bool) -> Column | None:
@@ -32,6 +33,11 @@ def _offset_filter(bounds: dict[int, int] | None, inclusive: bool) -> Column | N
     return ~cond
 
 
+def kafka_offsets(topics: list[str], bounds: dict[int, int], partitions: int, others: int) -> str:
+    """Offsets for every partition of every topic, as the Kafka reader wants them; ``others`` for partitions not named."""
+    return json.dumps({t: {str(p): bounds.get(p, others) for p in range(partitions)} for t in topics})
+
+
 def read_topic(
     spark: SparkSession,
     folder: str,
@@ -40,21 +46,27 @@ def read_topic(
     ending: dict[int, int] | None = None,
     kafka_options: dict[str, str] | None = None,
     table: str = "messages",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Batch read of a topic between per-partition offsets (start inclusive, end exclusive)."""
+    """Batch read of topics between per-partition offsets (start inclusive, end exclusive).
+
+    The offsets hold for each topic; partitions not named are read whole.  With
+    ``partitions``, the number that each topic has, Kafka sends only the records
+    between the offsets.  Without it, it sends all and the others are dropped here.
+    """
     topics = [topic] if isinstance(topic, str) else topic
     if kafka_options:
         reader = spark.read.format("kafka").options(**kafka_options)
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
-        if starting and topics and len(topics) == 1:
-            reader = reader.option("startingOffsets", json.dumps({topics[0]: {str(p): o for p, o in starting.items()}}))
-        if ending and topics and len(topics) == 1:
-            reader = reader.option("endingOffsets", json.dumps({topics[0]: {str(p): o for p, o in ending.items()}}))
-        return reader.load().select(*MESSAGE_SCHEMA.fieldNames())
-    df = read_table(spark, folder, table, MESSAGE_SCHEMA)
-    if topics:
-        df = df.where(F.col("topic").isin(topics))
+        if topics and partitions:
+            reader = reader.option("startingOffsets", kafka_offsets(topics, starting or {}, partitions, EARLIEST))
+            reader = reader.option("endingOffsets", kafka_offsets(topics, ending or {}, partitions, LATEST))
+        df = reader.load().select(*MESSAGE_SCHEMA.fieldNames())
+    else:
+        df = read_table(spark, folder, table, MESSAGE_SCHEMA)
+        if topics:
+            df = df.where(F.col("topic").isin(topics))
     for cond in (_offset_filter(starting, True), _offset_filter(ending, False)):
         if cond is not None:
             df = df.where(cond)
