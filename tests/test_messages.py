@@ -249,8 +249,8 @@ def test_offsets_for_every_partition_of_every_topic():
 
 
 def test_offset_bounds_hold_for_each_topic(spark, small):
-    found = topics.read_topic(spark, small, ["wordlines", "beacons-json"], starting={1: 20}, ending={1: 40, 2: 10})
+    found = topics.read_topic(spark, small, ["wordlines", "beacons-json"], starting={1: 1003}, ending={1: 1009, 2: 1005})
     every = topics.read_topic(spark, small, ["wordlines", "beacons-json"]).collect()
-    want = [r for r in every if {1: 20 <= r.offset < 40, 2: r.offset < 10}.get(r.partition, True)]
+    want = [r for r in every if {1: 1003 <= r.offset < 1009, 2: r.offset < 1005}.get(r.partition, True)]
     assert len({r.topic for r in want if r.partition == 1}) == 2
     assert sorted((r.topic, r.partition, r.offset) for r in found.collect()) == sorted((r.topic, r.partition, r.offset) for r in want)
