@@ -18,7 +18,8 @@ def visitor_sessions(v: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     of these slots.
     """
     gap = gap_seconds * 1_000_000
-    visit = F.struct("ts", "hit_id", "host", "segs")
+    visit = F.struct("ts", "hit_id", "segs")  # the host is in the key, so it isn't shuffled again
+    with_host = lambda v: F.struct(f"{v}.ts", f"{v}.hit_id", "host", f"{v}.segs")
     slots = v.groupBy("client_id", F.floor(F.unix_micros("ts") / gap).alias("slot"), "host").agg(
         F.count(F.lit(1)).alias("n"), F.min(visit).alias("entry"), F.max(visit).alias("exit")
     )
@@ -32,7 +33,7 @@ def visitor_sessions(v: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
     return per_host.groupBy("client_id", "session_start").agg(
         F.max("exit.ts").alias("session_end"), F.sum("n").alias("n_visits"), F.count(F.lit(1)).alias("n_hosts"),
-        F.min("entry").alias("entry"), F.max("exit").alias("exit"),
+        F.min(with_host("entry")).alias("entry"), F.max(with_host("exit")).alias("exit"),
     ).select(
         "client_id", "session_start", "session_end", "n_visits", "n_hosts",
         F.col("entry.host").alias("entry_host"), F.col("entry.segs").alias("entry_segs"),
