@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from webtide.ml import ensemble, features, knn, tuning
+from webtide.ml import ensemble, features, knn, svr, tuning
 from webtide.ml.kernels import rbf
 from webtide.plans import events
 
@@ -89,6 +89,30 @@ def test_knn_example(spark):
     assert r.predicted == 0 and abs((1 - r.prob) - 2 / 3) < 1e-12
 
 
+def test_neighbours_across_many_cells(spark, monkeypatch):
+    """Rows on a coarse grid, with equal distances and many copies, in more cells than one."""
+    monkeypatch.setattr(knn, "CELL_ROWS", 100)
+    monkeypatch.setattr(knn, "QUERY_BLOCK", 50)
+    rng = np.random.default_rng(5)
+    x, y = rng.integers(0, 30, (3000, 2)).astype(float), rng.integers(0, 30, (300, 2)) + 0.5
+    x[:200] = 7.0
+    schema = "event_id long, features array<double>"
+    train = spark.createDataFrame([(i, r.tolist(), i % 2) for i, r in enumerate(x)], schema + ", label int")
+    searched = []
+    search = knn._search_cells
+    monkeypatch.setattr(knn, "_search_cells", lambda q, *rest: searched.append(q.count()) or search(q, *rest))
+    got = knn.exact_neighbours(spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(y)], schema), train, 5).collect()
+    assert len(got) == 300 and sum(searched) < 5 * 300  # of over 16 cells
+    for r in got:
+        d = ((x - y[r.event_id]) ** 2).sum(1)
+        assert [n.tid for n in r.near] == np.lexsort((np.arange(3000), d))[:5].tolist()
+
+
+def test_regression_is_fitted_in_as_many_tasks_as_run_at_once(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "event_id").coalesce(1)
+    assert svr._spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_knn_approx_agrees(spark, medium):
     exact = {r.event_id: r for r in events.knn_classify(spark, medium).collect()}
     approx = {r.event_id: r for r in events.knn_classify_approx(spark, medium).collect()}
