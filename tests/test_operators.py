@@ -7,6 +7,7 @@ import json
 from webtide.functions.urls import clean_host, split_path, strip_port, url_path
 from webtide.operators import blocklist as bl
 from webtide.operators import pairs, profiles, timings, trees, visits
+from webtide.plans import orders
 
 
 def test_strip_port(spark):
@@ -131,6 +132,15 @@ def test_complement_pairs(spark):
     assert got == {1: [0, 1], 2: [0, 2], 3: [1, 2]}
 
 
+def test_complement_pairs_take_more_tasks_for_a_larger_table(spark, tmp_path, monkeypatch):
+    lines = [(order, line, float(10 * line)) for order in range(100) for line in range(1, 5)]
+    spark.createDataFrame(lines, "l_orderkey long, l_linenumber int, l_quantity double").write.parquet(f"{tmp_path}/lineitem.parquet")
+    monkeypatch.setattr(orders, "TASK_ROWS", 20)
+    found = orders.complement_pair(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, found.collect())) == [(order, 0, 3) for order in range(100)]
+
+
 def test_timing_lines(spark):
     # Made-up log lines in the timing format, with odd spacing and broken shapes.
     lines = [

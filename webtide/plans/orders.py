@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from webtide.operators.pairs import complement_pairs
 from webtide.sources.tables import read_table
 
 DEFAULT_TARGET = 50
+TASK_ROWS = 1_000_000  # lines that a task sorts, so that its memory doesn't grow with the table
 
 
 def complement_pair(spark: SparkSession, tables: str, target: int = DEFAULT_TARGET):
@@ -20,10 +23,11 @@ def complement_pair(spark: SparkSession, tables: str, target: int = DEFAULT_TARG
     """
     items = read_table(spark, tables, "lineitem").select("l_orderkey", "l_linenumber", "l_quantity")
     whole = items.where(F.col("l_quantity").isNotNull() & (F.col("l_quantity") == F.floor("l_quantity")))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(items.count() / TASK_ROWS))
     w = Window.partitionBy("l_orderkey").orderBy(
         F.col("l_linenumber").asc_nulls_last(), F.col("l_quantity").asc_nulls_last()
     )
-    indexed = whole.select(
+    indexed = whole.repartition(tasks, "l_orderkey").select(
         "l_orderkey",
         (F.row_number().over(w) - 1).cast("bigint").alias("i"),
         F.col("l_quantity").cast("bigint").alias("amount"),
