@@ -191,3 +191,8 @@ def test_tuning_repeats_and_improves(spark, small, tmp_path):
     assert trials.count() == 12
     best = tuning.best_per_generation(trials).orderBy("generation").collect()
     assert min(r.loss for r in best) == pytest.approx(losses[-1])
+
+
+def test_features_read_the_ranked_events_once(spark, small):
+    raw = features.raw_features(spark.read.parquet(f"{small}/pointer_events.parquet"))
+    assert raw._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
