@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -136,3 +137,11 @@ def test_undecodable_records_are_those_of_the_decoders(spark, data_dir):
             bad = job(spark, folder).join(values, ["partition", "offset"]).where("value_text is not null and not ok").groupBy("partition").count()
             assert {r.partition: r["count"] for r in bad.collect()} == {p: r.n_undecodable for (t, p), r in health.items() if t == topic and r.n_undecodable}
         assert all(r.n_records + r.n_missing == r.last_offset - r.first_offset + 1 for r in health.values())
+
+
+def test_sites_are_compared_by_numbers_of_their_common_paths(spark):
+    nodes = spark.createDataFrame([(f"site-{i}", [f"dir-{j}"]) for i in range(6) for j in range(i + 1)], "host string, path array<string>")
+    found = similar.similar_sites(nodes, 2, 2)
+    assert {r.other_host for r in found.where("host = 'site-5' and rank = 1").collect()} == {"site-4"}
+    plan = found._jdf.queryExecution().toString()
+    assert set(re.findall(r"collect_list\((\w+)", plan)) == {"code"}
