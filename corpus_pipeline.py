@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from webtide.llm import mixing, near_dups, passages, quality_rules
 from webtide.llm.queries import encode_and_decode
-from webtide.llm.tables import stored
+from webtide.sources.stored import stored
 from webtide.sources.tables import read_table
 
 
