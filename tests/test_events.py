@@ -123,6 +123,19 @@ def test_knn_approx_agrees(spark, medium):
     assert all(abs(r.prob * 5 - round(r.prob * 5)) < 1e-9 for r in approx.values())
 
 
+def test_search_finds_close_rows_far_from_the_origin():
+    """Distances of 1e-4 between rows at 1,000, with copies and equal distances."""
+    rng = np.random.default_rng(8)
+    train, query = (1000 + rng.integers(0, 40, (n, 3)) * 1e-4 for n in (3000, 200))
+    ids = rng.permutation(3000)
+    rows, found, dist = knn.search(query, train, ids, 5, np.full(200, np.inf))
+    assert np.array_equal(rows, np.repeat(np.arange(200), 5))
+    for i, q in enumerate(query):
+        d = sum((q[a] - train[:, a]) ** 2 for a in range(3))
+        best = np.lexsort((ids, d))[:5]
+        assert np.array_equal(found[rows == i], best) and np.array_equal(dist[rows == i], d[best])
+
+
 def test_soft_vote_and_mse_examples(spark):
     svr = spark.createDataFrame([(1, 0.7), (2, 1.4)], "event_id long, prediction double")
     nn = spark.createDataFrame([(1, 0.2), (2, 0.0)], "event_id long, prob double")
