@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import inspect
 import os
 import shutil
@@ -14,6 +15,7 @@ from compare import assert_same, duck
 from webtide.ml import ensemble, features, knn, svr, tuning
 from webtide.ml.kernels import rbf
 from webtide.plans import events
+from webtide.session import shared_dir
 
 ORACLE_JOBS = [
     ("dictionary_encode", events.dictionary_encode, events.DICTIONARY_ENCODE_SQL),
@@ -136,6 +138,19 @@ def test_search_finds_close_rows_far_from_the_origin():
         assert np.array_equal(found[rows == i], best) and np.array_equal(dist[rows == i], d[best])
 
 
+def test_trees_share_the_distinct_rows_and_leave_one_table(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    schema = "event_id long, features array<double>"
+    train = spark.createDataFrame([(i, r.tolist(), i % 2) for i, r in enumerate(rng.random((300, 2)))], schema + ", label int")
+    query = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rng.random((20, 2)))], schema)
+    made, first_copies = [], knn._first_copies
+    monkeypatch.setattr(knn, "_first_copies", lambda *a: made.append(a) or first_copies(*a))
+    tables = lambda: set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/webtide/neighbours-*"))
+    before = tables()
+    assert knn.approximate_neighbours(query, train, 5).count() == 20
+    assert len(made) == 1 and len(tables() - before) == 1
+
+
 def test_soft_vote_and_mse_examples(spark):
     svr = spark.createDataFrame([(1, 0.7), (2, 1.4)], "event_id long, prediction double")
     nn = spark.createDataFrame([(1, 0.2), (2, 0.0)], "event_id long, prob double")
