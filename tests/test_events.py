@@ -151,6 +151,15 @@ def test_trees_share_the_distinct_rows_and_leave_one_table(spark, monkeypatch):
     assert len(made) == 1 and len(tables() - before) == 1
 
 
+def test_model_job_builds_its_features_once(spark, small, monkeypatch, tmp_path):
+    built, rows = [], events._rows
+    monkeypatch.setattr(events, "_rows", lambda *a: built.append(a) or rows(*a))
+    monkeypatch.setattr(events, "GRID_STEP", 0.5)
+    events.event_classifier_job(spark, small, out=str(tmp_path / "job"), population=2, generations=1)
+    assert len(built) == 1
+    assert spark.read.parquet(str(tmp_path / "job" / "decision_grid")).count() == 3 * 36
+
+
 def test_soft_vote_and_mse_examples(spark):
     svr = spark.createDataFrame([(1, 0.7), (2, 1.4)], "event_id long, prediction double")
     nn = spark.createDataFrame([(1, 0.2), (2, 0.0)], "event_id long, prob double")
