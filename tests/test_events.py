@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from webtide.ml import ensemble, features, knn, svr, tuning
-from webtide.ml.kernels import rbf
+from webtide.ml.kernels import nystrom_map, rbf
 from webtide.plans import events
 from webtide.session import shared_dir
 
@@ -115,6 +115,21 @@ def test_regression_is_fitted_in_as_many_tasks_as_run_at_once(spark):
     assert svr._spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_candidates_of_one_gamma_share_their_features(monkeypatch):
+    draw = np.random.default_rng(4)
+    marks, chunks = draw.random((12, 3)), [(draw.random((50, 3)), draw.random(50)) for _ in range(2)]
+    params = [(1.0, 0.1, 0.5), (4.0, 0.2, 2.0), (2.0, 0.3, 0.5), (8.0, 0.1, 0.5)]
+    parts = [(marks, nystrom_map(marks, g), g) for _, _, g in params]
+    thetas = [draw.random(p[1].shape[1] + 1) for p in parts]
+    alone = [svr._weighted_sums(chunks, parts, params, [j], thetas) for j in range(4)]
+    made, mapped = [], svr._mapped
+    monkeypatch.setattr(svr, "_mapped", lambda dist, mapping, gamma: made.append(gamma) or mapped(dist, mapping, gamma))
+    grams, rights = svr._weighted_sums(chunks, parts, params, [0, 1, 2, 3], thetas)
+    assert made == [0.5, 2.0] * 2
+    for j in range(4):
+        assert (grams[j] == alone[j][0][j]).all() and (rights[j] == alone[j][1][j]).all()
+
+
 def test_knn_approx_agrees(spark, medium):
     exact = {r.event_id: r for r in events.knn_classify(spark, medium).collect()}
     approx = {r.event_id: r for r in events.knn_classify_approx(spark, medium).collect()}
